@@ -39,3 +39,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the checkpoint root and return it read back.
+
+    Cuts a long lineage (for example the feature windows) before a job reads the
+    table several times: a lost executor then rereads files instead of recomputing
+    the whole plan.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
