@@ -57,16 +57,17 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is read whole (landed files are small) so that line numbers are exact.
     """
-    files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
-        .select(F.input_file_name().alias("file_name"), F.col("value").alias("text"))
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.input_file_name().alias("file_name"), F.col("value").alias("text")
     )
     body = F.regexp_replace("text", r"\r?\n\z", "")
-    return files.select(
-        "file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    numbered = F.transform(
+        F.split(body, r"\r?\n", -1),
+        lambda line, i: F.struct((i + 1).cast("long").alias("line_no"), line.alias("line")),
+    )
+    return files.select("file_name", F.explode(numbered).alias("l")).select(
+        "file_name", "l.line_no", "l.line"
+    )
 
 
 def _unquote(field: Column) -> Column:
@@ -268,14 +269,15 @@ class LandedClickIngest:
                 bad_lines(classified).withColumn("run_id", F.lit(run_id))
                 .write.mode("append").partitionBy("run_id").parquet(self.quarantine_path)
             )
-            (
-                classified.select("file_name", "run_id").distinct()
-                .write.mode("append").parquet(self.manifest_path)
-            )
+            self._commit(classified.select("file_name", "run_id").distinct())
         finally:
             classified.unpersist()
         return run_id
 
+    def _commit(self, files: DataFrame) -> None:
+        """Record the run's files as done; the last write of a run."""
+        files.write.mode("append").parquet(self.manifest_path)
+
     def _committed(self, path: str, schema: str) -> DataFrame:
         manifest = self._manifest()
         empty = self.spark.createDataFrame([], schema)

@@ -3,7 +3,7 @@
 
 import pytest
 
-from clickscope.plans import features, profiles
+from clickscope.plans import features, model, profiles, updates
 from clickscope.plans.sql import reference_sql
 from tests.oracle import assert_same_rows
 
@@ -30,6 +30,12 @@ QUERIES = {
     "late_click_audit": profiles.late_click_audit,
     "label_time_conflicts": profiles.label_time_conflicts,
     "validate_clicks": profiles.validate_clicks,
+    "keyed_split": model.keyed_split,
+    "first_clicks_preview": model.first_clicks_preview,
+    "feature_vectors": model.feature_vectors,
+    "late_attribution_merge": updates.late_attribution_merge,
+    "restated_features_after_merge": updates.restated_features_after_merge,
+    "incremental_click_features": updates.incremental_click_features,
 }
 
 
