@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickscope.operators.features import click_feature_table
 from clickscope.plans.features import click_feature_frame
 from clickscope.schema import FEATURE_SCHEMA
-from clickscope.session import new_work_dir
+from clickscope.session import materialize, new_work_dir
 from clickscope.sources import landed_csv as L
 from clickscope.sources.exports import json_rows, read_csv, write_csv, write_json_lines
 from clickscope.sources.tables import read_click_log, read_csv_lines
@@ -23,9 +23,15 @@ LANDED_FEATURE_SCHEMA = (
 )
 
 
-def landed_click_features(lines: DataFrame) -> DataFrame:
-    """Feature rows of the valid landed clicks, keyed by file and line."""
+def landed_click_features(lines: DataFrame, materialize_clicks: bool = False) -> DataFrame:
+    """Feature rows of the valid landed clicks, keyed by file and line.
+
+    With ``materialize_clicks`` the parsed clicks are written once and read back, so
+    the feature windows (which read their input twice) do not parse the lines twice.
+    """
     clicks = L.typed_clicks(L.classify_lines(lines))
+    if materialize_clicks:
+        clicks = materialize(clicks, "landed_clicks")
     feats = click_feature_table(clicks, order_cols=LANDED_ORDER, keep=("file_name", "line_no"))
     cols = [f.split(" ")[0] for f in LANDED_FEATURE_SCHEMA.split(", ")]
     return feats.select(*cols)
@@ -56,7 +62,7 @@ def infer_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_click_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed CSV clicks to a CSV folder of features (written, then read back)."""
     out = new_work_dir(spark, "csv_click_features")
-    write_csv(landed_click_features(read_csv_lines(spark, tables_dir)), out)
+    write_csv(landed_click_features(read_csv_lines(spark, tables_dir), materialize_clicks=True), out)
     return read_csv(spark, out, schema=_schema(spark, LANDED_FEATURE_SCHEMA))
 
 

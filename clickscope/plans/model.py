@@ -384,7 +384,8 @@ def score_landed_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     a slot it treats as categorical.
     """
     run = train_model(feature_table(spark, tables_dir), new_work_dir(spark, "model"))
-    return score_landed(run.model_path, landed_click_features(read_csv_lines(spark, tables_dir)))
+    landed = landed_click_features(read_csv_lines(spark, tables_dir), materialize_clicks=True)
+    return score_landed(run.model_path, landed)
 
 
 def score_landed(model_path: str, landed_features: DataFrame) -> DataFrame:

@@ -77,18 +77,30 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """A CSV line as an array of fields, double-quoted fields unquoted."""
-    return F.transform(F.split(line, _FIELD_SPLIT, -1), _unquote)
+    """A CSV line as an array of fields, double-quoted fields unquoted.
+
+    Lines without a double quote, nearly all of them, take a plain split.
+    """
+    quoted = F.transform(F.split(line, _FIELD_SPLIT, -1), _unquote)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
 def _with_headers(lines: DataFrame) -> DataFrame:
-    """Attach the file's header fields and the previous line's text to every line."""
+    """Attach the file's header (text and fields) and the previous line's text.
+
+    The header's field array is itself a window output, so conditions pushed into
+    later filters refer to it instead of splitting the header text again.
+    """
     in_file = Window.partitionBy("file_name").orderBy("line_no")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    header = F.max(F.when(F.col("line_no") == 1, F.col("line"))).over(whole_file)
+    first = F.col("line_no") == 1
     return lines.withColumns(
-        {"header": header, "prev_line": F.lag("line").over(in_file)}
-    ).withColumn("header_fields", F.split("header", ",", -1))
+        {
+            "header": F.max(F.when(first, F.col("line"))).over(whole_file),
+            "header_fields": F.max(F.when(first, F.split("line", ",", -1))).over(whole_file),
+            "prev_line": F.lag("line").over(in_file),
+        }
+    )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -97,7 +109,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Adds ``kind``, ``reason`` (for bad lines), ``header``, ``prev_line`` and one
     string column ``f_<name>`` per click field (null when empty or absent).
     """
-    df = _with_headers(lines).withColumn("fields", split_fields(F.col("line")))
+    # Split before the window: later filters then refer to the ``fields`` column
+    # instead of repeating the quote-aware split in every pushed-down condition.
+    df = _with_headers(lines.withColumn("fields", split_fields(F.col("line"))))
     raw = {}
     for name in CLICK_FIELDS:
         pos = F.array_position("header_fields", name).cast("int")
