@@ -393,3 +393,31 @@ def score_landed(model_path: str, landed_features: DataFrame) -> DataFrame:
     rows = M.rows_with_features(landed_features, M.slots_of(model))
     _fail_on_unseen(model, rows)
     return M.score(model, rows, keep=["file_name", "line_no"])
+
+
+def forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluate the tree as a forecast on features that use only the past.
+
+    The rate slot holds the past-only rate and the count slot the clicks of the
+    previous ten minutes, and the split is by time (train before the last day, test
+    on it). The hold-out error here is what the model is worth on new clicks; the
+    leaking rate feature of the original model makes the ordinary split look better.
+    """
+    stats = add_window_stats(with_epoch_seconds(read_click_log(spark, tables_dir)), lower=-600, upper=0)
+    features = materialize(
+        stats.select(
+            "click_id", "ip", "app", "device", "os", "channel", "utc_click_time",
+            F.col("prior_rate").alias("avg_valid_click_count"), "click_time_delta",
+            F.col("range_click_count").alias("count_click_in_ten_mins"), LABEL,
+        ),
+        "forecast_features",
+    )
+    cutoff_seconds = _utc_seconds(TIME_SPLIT_CUTOFF)
+    run = train_model(
+        features, new_work_dir(spark, "model"), train_filter=F.col("utc_click_time") < cutoff_seconds
+    )
+    ev = M.evaluation(run.model, run.train, run.test)
+    return ev.select(
+        F.timestamp_seconds(F.lit(cutoff_seconds)).alias("cutoff"),
+        "train_rows", "test_rows", "rmse", "baseline_rmse", "depth", "leaves",
+    )
