@@ -304,25 +304,33 @@ def _with_rate(stats: DataFrame, rate: str) -> DataFrame:
     return stats.drop(other).withColumnRenamed(rate, "avg_valid_click_count")
 
 
-def depth_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One tree per row of the settings table, with its hold-out error."""
+def depth_sweep(spark: SparkSession, tables_dir: str, parallel_fits: int = 4) -> DataFrame:
+    """One tree per row of the settings table, with its hold-out error.
+
+    The settings grid is a small fixed table of parameters. Its fits are independent,
+    so up to ``parallel_fits`` of them are submitted at once from driver threads and
+    Spark runs their jobs side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     stats = rate_variant_features(spark, tables_dir)
-    # The settings grid is a small fixed table of parameters; each row is one fit.
     grid = read_tree_settings(spark, tables_dir).orderBy("setting_id").collect()
-    results = []
-    for row in grid:
+
+    def fit_one(row) -> DataFrame:
         settings = _settings_from_row(row)
         rate = "avg_valid_click_count" if row["include_current"] else "prior_rate"
         run = train_model(_with_rate(stats, rate), new_work_dir(spark, "model"), settings)
-        results.append(
-            M.evaluation(run.model, run.train, run.test).select(
-                F.lit(row["setting_id"]).cast("int").alias("setting_id"), "*"
-            )
+        ev = M.evaluation(run.model, run.train, run.test).select(
+            F.lit(row["setting_id"]).cast("int").alias("setting_id"), "*"
         )
+        return materialize(ev, "sweep_result")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        results = list(pool.map(fit_one, grid))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return materialize(out, "depth_sweep")
+    return out
 
 
 def leakage_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
