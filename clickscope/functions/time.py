@@ -13,11 +13,15 @@ def epoch_seconds(col: Column | str, dtype: T.DataType | None = None) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 UTC, rounded down; null stays null.
 
     ``TIMESTAMP`` values are instants, so their epoch offset is the same in every
-    session zone. ``TIMESTAMP_NTZ`` values carry no zone and are read as UTC. Both
+    session zone. ``TIMESTAMP_NTZ`` values carry no zone and are read as UTC, and so is
+    ``yyyy-MM-dd HH:mm:ss`` text (anything else becomes null). All
     go through microseconds and an exact floor division, so instants before 1970
     round down as well.
     """
     c = F.col(col) if isinstance(col, str) else col
+    if isinstance(dtype, T.StringType):
+        # e.g. a CSV column inferred as text because every value was empty
+        c, dtype = parse_utc_time(c), T.TimestampType()
     if isinstance(dtype, T.TimestampNTZType):
         micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), c)
     else:

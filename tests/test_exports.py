@@ -46,3 +46,19 @@ def test_feature_json_numbers_read_back(spark):
     rows = {r.click_id: json.loads(r.json) for r in json_rows(feats).collect()}
     assert rows[4]["avg_valid_click_count"] == 1 / 3
     assert rows[9]["count_click_in_ten_mins"] == -1
+
+
+def test_inferred_csv_with_empty_attribution_times(spark, scratch):
+    # Made-up CSV: attributed_time is empty on every line, so inference makes it text.
+    path = os.path.join(scratch, "clicks.csv")
+    with open(path, "w") as f:
+        f.write("click_id,ip,app,device,os,channel,click_time,attributed_time,is_attributed\n")
+        f.write("1,10,1,1,13,100,2024-01-01 00:00:00,,0\n")
+        f.write("2,10,1,1,13,100,2024-01-01 00:01:40,,1\n")
+    clicks = read_csv(spark, path)
+    assert dict(clicks.dtypes)["attributed_time"] == "string"
+    feats = {r.click_id: r for r in click_feature_table(clicks).collect()}
+    assert dict(click_feature_table(clicks).dtypes)["utc_attributed_time"] == "bigint"
+    assert feats[1].utc_attributed_time is None
+    assert feats[2].utc_click_time == 1704067300
+    assert feats[2].avg_valid_click_count == 0.5
