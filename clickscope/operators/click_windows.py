@@ -207,8 +207,8 @@ def add_click_features(
     """Add the three model features to a table that already has epoch seconds.
 
     ``avg_valid_click_count`` is the running attribution rate of the click's
-    ``(ip, app)``; by default it includes the click's own label, as the original
-    model did (``include_current=False`` uses the earlier clicks only).
+    ``(ip, app)``; by default it includes the click's own label, as the default
+    model's rate feature does (``include_current=False`` uses the earlier clicks only).
     ``click_time_delta`` is the seconds since the ip's previous click, and
     ``count_click_in_ten_mins`` the ip's other clicks in ``[t + lower, t + upper]``.
     """

@@ -1,7 +1,7 @@
 """The attribution model: feature packing, category indexing, a regression tree.
 
 The model predicts ``is_attributed`` from the nine features with a variance
-(regression) tree, as the original fraud model did: a high score means a click is
+(regression) tree: a high score means a click is
 likely to be attributed. Everything is a stock ``pyspark.ml`` stage, so fitting is
 distributed (histograms of binned features are aggregated across the cluster) and
 the saved model is a regular ``PipelineModel``:
@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 
 from clickscope.schema import FEATURE_SLOTS, LABEL
 
-# Seed of the tree learner in the saved models of the original application.
+# Seed of the tree learner used for the default model (fixed for repeatable fits).
 TREE_SEED = 926680331
 
 
 @dataclasses.dataclass(frozen=True)
 class TreeSettings:
-    """Tree and split settings; the defaults are those of the original model."""
+    """Tree and split settings; the defaults are those of the default click model."""
 
     max_depth: int = 10
     max_bins: int = 32

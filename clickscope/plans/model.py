@@ -409,7 +409,8 @@ def forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rate slot holds the past-only rate and the count slot the clicks of the
     previous ten minutes, and the split is by time (train before the last day, test
     on it). The hold-out error here is what the model is worth on new clicks; the
-    leaking rate feature of the original model makes the ordinary split look better.
+    leaking rate feature (the click's own label inside the rate) makes the ordinary
+    split look better.
     """
     stats = add_window_stats(with_epoch_seconds(read_click_log(spark, tables_dir)), lower=-600, upper=0)
     features = materialize(
