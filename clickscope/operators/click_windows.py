@@ -86,6 +86,8 @@ def add_window_stats(
     order_cols: Sequence[str] = ("click_id",),
     lower: int = 0,
     upper: int = 600,
+    pair_carry: DataFrame | None = None,
+    ip_carry: DataFrame | None = None,
 ) -> DataFrame:
     """Add every per-click window statistic to ``df`` (whose time is epoch seconds).
 
@@ -103,6 +105,13 @@ def add_window_stats(
     - ``click_time_delta``: time minus ``prev_click_time``, 0 when that is null.
     - ``range_click_count``: rows of the same ``ip`` with a time in
       ``[t + lower, t + upper]``, minus one for the row itself; -1 for a null time.
+
+    ``df`` may be the tail of a longer history (every row of a source from some
+    second on); the part before it is then summarised by ``pair_carry`` (per ``ip``,
+    ``app``: ``carry_rows``, ``carry_timed``, ``carry_labels``, ``carry_label_sum``)
+    and ``ip_carry`` (per ``ip``: ``carry_prev_second``, its latest second). Range
+    counts only see rows of ``df``, so the tail must reach back ``-lower`` seconds
+    before the first row whose count is wanted.
     """
     keys = {**_null_safe_key("ip", ip), **_null_safe_key("app", app), **_null_safe_key("t", time)}
     cell_key = list(keys)
@@ -143,6 +152,9 @@ def add_window_stats(
         F.min("c_first_ord").over(by_ip.rangeBetween(0, 0)).alias("s_first_ord"),
     )
 
+    if pair_carry is not None or ip_carry is not None:
+        cell_stats = _apply_carry(cell_stats, pair_carry, ip_carry)
+
     # 3. Inside each cell: order rows by the tie-break columns. The row table is
     #    shuffled once, by cell, and the join below reuses that layout.
     in_cell = Window.partitionBy(*cell_key).orderBy(_ORD)
@@ -196,6 +208,37 @@ def add_window_stats(
     return out.drop(*cell_key, _ORD, "_rows_before", *work)
 
 
+def _apply_carry(
+    cell_stats: DataFrame, pair_carry: DataFrame | None, ip_carry: DataFrame | None
+) -> DataFrame:
+    """Add the totals of an earlier part of each source's history to the cell stats."""
+    out = cell_stats
+    if pair_carry is not None:
+        pc = pair_carry.select(
+            *[F.col(c) for c in ("carry_rows", "carry_timed", "carry_labels", "carry_label_sum")],
+            *[v.alias(k) for k, v in {**_null_safe_key("ip", "ip"), **_null_safe_key("app", "app")}.items()],
+        )
+        out = out.join(pc, ["_k_ip", "_n_ip", "_k_app", "_n_app"], "left").withColumns(
+            {
+                "b_rows": _n(F.col("b_rows")) + _n(F.col("carry_rows")),
+                "b_timed": _n(F.col("b_timed")) + _n(F.col("carry_timed")),
+                "b_labels": _n(F.col("b_labels")) + _n(F.col("carry_labels")),
+                "b_label_sum": F.when(
+                    F.col("b_label_sum").isNull() & F.col("carry_label_sum").isNull(), F.lit(None)
+                ).otherwise(_n(F.col("b_label_sum")) + _n(F.col("carry_label_sum"))),
+            }
+        ).drop("carry_rows", "carry_timed", "carry_labels", "carry_label_sum")
+    if ip_carry is not None:
+        ic = ip_carry.select(
+            F.col("carry_prev_second"),
+            *[v.alias(k) for k, v in _null_safe_key("ip", "ip").items()],
+        )
+        out = out.join(ic, ["_k_ip", "_n_ip"], "left").withColumn(
+            "s_prev_second", F.coalesce(F.col("s_prev_second"), F.col("carry_prev_second"))
+        ).drop("carry_prev_second")
+    return out
+
+
 def add_click_features(
     df: DataFrame,
     *,
@@ -203,6 +246,8 @@ def add_click_features(
     lower: int = 0,
     upper: int = 600,
     order_cols: Sequence[str] = ("click_id",),
+    pair_carry: DataFrame | None = None,
+    ip_carry: DataFrame | None = None,
 ) -> DataFrame:
     """Add the three model features to a table that already has epoch seconds.
 
@@ -212,7 +257,9 @@ def add_click_features(
     ``click_time_delta`` is the seconds since the ip's previous click, and
     ``count_click_in_ten_mins`` the ip's other clicks in ``[t + lower, t + upper]``.
     """
-    stats = add_window_stats(df, order_cols=order_cols, lower=lower, upper=upper)
+    stats = add_window_stats(
+        df, order_cols=order_cols, lower=lower, upper=upper, pair_carry=pair_carry, ip_carry=ip_carry
+    )
     rate = "avg_valid_click_count" if include_current else "prior_rate"
     return stats.withColumns(
         {

@@ -19,11 +19,15 @@ def click_feature_table(
     upper: int = 600,
     order_cols: Sequence[str] = ("click_id",),
     keep: Sequence[str] = ("received_at",),
+    pair_carry: DataFrame | None = None,
+    ip_carry: DataFrame | None = None,
 ) -> DataFrame:
     """Click rows (with ``click_time`` and ``attributed_time``) to feature rows.
 
     One output row per input row; nothing is filtered. Columns are the feature
-    table's, in order, followed by any ``keep`` columns that are present.
+    table's, in order, followed by any ``keep`` columns that are present. The carry
+    tables summarise earlier history when ``clicks`` is only its tail (see
+    :func:`clickscope.operators.click_windows.add_window_stats`).
     """
     feats = add_click_features(
         with_epoch_seconds(clicks),
@@ -31,6 +35,8 @@ def click_feature_table(
         lower=lower,
         upper=upper,
         order_cols=order_cols,
+        pair_carry=pair_carry,
+        ip_carry=ip_carry,
     )
     cols = [c for c in FEATURE_COLUMNS if c in feats.columns and c != "received_at"]
     extra = [c for c in keep if c in feats.columns]
