@@ -147,7 +147,16 @@ def add_window_stats(
         F.sum("c_timed").over(before).alias("b_timed"),
         F.sum("c_labels").over(before).alias("b_labels"),
         F.sum("c_label_sum").over(before).alias("b_label_sum"),
-        F.sum("c_timed").over(by_ip.rangeBetween(lower, upper)).alias("s_range_count"),
+        # Range count as the difference of two growing frames: Spark updates a frame
+        # that starts at the partition's first row incrementally, while a sliding
+        # frame is re-aggregated for every row (costly for a source with many clicks).
+        (
+            F.sum("c_timed").over(by_ip.rangeBetween(Window.unboundedPreceding, upper))
+            - F.coalesce(
+                F.sum("c_timed").over(by_ip.rangeBetween(Window.unboundedPreceding, lower - 1)),
+                F.lit(0),
+            )
+        ).alias("s_range_count"),
         F.max("_t").over(by_ip.rangeBetween(Window.unboundedPreceding, -1)).alias("s_prev_second"),
         F.min("c_first_ord").over(by_ip.rangeBetween(0, 0)).alias("s_first_ord"),
     )

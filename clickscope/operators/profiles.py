@@ -84,8 +84,12 @@ def burst_ips(clicks: DataFrame, min_clicks: int = 100, span: int = 600) -> Data
         .groupBy("ip", "utc_click_time")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    w = Window.partitionBy("ip").orderBy("utc_click_time").rangeBetween(0, span)
-    spans = per_second.select("ip", "utc_click_time", F.sum("n").over(w).alias("in_span"))
+    # clicks in [t, t + span] as the difference of two growing frames, which Spark
+    # updates incrementally (a sliding frame is re-aggregated for every row)
+    by_ip = Window.partitionBy("ip").orderBy("utc_click_time")
+    upto_end = F.sum("n").over(by_ip.rangeBetween(Window.unboundedPreceding, span))
+    before = F.coalesce(F.sum("n").over(by_ip.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    spans = per_second.select("ip", "utc_click_time", (upto_end - before).alias("in_span"))
     peaks = spans.groupBy("ip").agg(
         F.max(F.struct(F.col("in_span"), (-F.col("utc_click_time")).alias("neg_t"))).alias("p")
     )
