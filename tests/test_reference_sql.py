@@ -1,10 +1,15 @@
 """Each query with reference SQL returns exactly the SQL's rows on the odd tables
 (nulls, replays, repeated keys) and on the smallest scale."""
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
-from clickscope.plans import features, model, profiles, updates
+from clickscope.plans import features, ingest, model, profiles, updates
 from clickscope.plans.sql import reference_sql
+from clickscope.sources.tables import read_click_log
+from tests.fixtures import write_tables
 from tests.oracle import assert_same_rows
 
 QUERIES = {
@@ -31,6 +36,8 @@ QUERIES = {
     "label_time_conflicts": profiles.label_time_conflicts,
     "validate_clicks": profiles.validate_clicks,
     "keyed_split": model.keyed_split,
+    "category_maps": model.category_maps,
+    "write_features_csv": ingest.write_features_csv,
     "first_clicks_preview": model.first_clicks_preview,
     "feature_vectors": model.feature_vectors,
     "late_attribution_merge": updates.late_attribution_merge,
@@ -42,4 +49,13 @@ QUERIES = {
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
     n = assert_same_rows(QUERIES[name](spark, odd_dir), reference_sql(name), odd_dir, rel=1e-6)
-    assert n > 0
+    assert n > 0 or name == "category_maps"  # no slot has two or fewer values here
+
+
+def test_category_maps_sql_on_a_two_valued_slot(spark, scratch):
+    # Made-up log where device takes only the values 0 and 2.
+    src = read_click_log(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    clicks = src.withColumn("device", F.when(F.col("click_id") % 2 == 0, 0).otherwise(2).cast("long"))
+    tables = write_tables(spark, os.path.join(scratch, "t"), click_log=clicks)
+    n = assert_same_rows(model.category_maps(spark, tables), reference_sql("category_maps"), tables)
+    assert n == 2
