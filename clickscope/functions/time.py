@@ -29,12 +29,6 @@ def epoch_seconds(col: Column | str, dtype: T.DataType | None = None) -> Column:
     return ((micros - F.pmod(micros, F.lit(_MICROS))) / F.lit(_MICROS)).cast("long")
 
 
-def seconds_to_timestamp(col: Column | str) -> Column:
-    """Epoch seconds back to a ``TIMESTAMP`` instant."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_seconds(c)
-
-
 def parse_utc_time(col: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Parse zone-less text as a UTC instant; null when it is not a real time.
 

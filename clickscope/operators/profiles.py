@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.time import epoch_seconds
-from clickscope.operators.click_windows import add_window_stats, with_epoch_seconds
+from clickscope.operators.click_windows import with_epoch_seconds
 from clickscope.schema import CLICK_COLUMNS
 
 

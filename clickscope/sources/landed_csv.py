@@ -49,9 +49,6 @@ _FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INTEGER = r"^-?[0-9]+$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-PARSED_COLUMNS = ["file_name", "line_no", *CLICK_FIELDS]
-
-
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every CSV file below ``path``: ``file_name``, ``line_no`` (1-based), ``line``.
 

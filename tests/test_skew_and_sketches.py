@@ -1,7 +1,6 @@
 import math
 import os
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
