@@ -62,3 +62,19 @@ def test_inferred_csv_with_empty_attribution_times(spark, scratch):
     assert feats[1].utc_attributed_time is None
     assert feats[2].utc_click_time == 1704067300
     assert feats[2].avg_valid_click_count == 0.5
+
+
+def test_train_and_score_cli(spark, scratch, small_dir):
+    from clickscope import cli
+
+    feats = os.path.join(scratch, "features")
+    assert cli.main(["features", os.path.join(small_dir, "click_log.parquet"), feats], spark=spark) == 0
+    model = os.path.join(scratch, "model")
+    assert cli.main(["train", feats, model], spark=spark) == 0
+    with pytest.raises(Exception):
+        cli.main(["train", feats, model], spark=spark)
+    scores = os.path.join(scratch, "scores")
+    assert cli.main(["score", model, feats, scores], spark=spark) == 0
+    back = read_csv(spark, scores)
+    assert back.count() > 0
+    assert back.where("prediction < 0 or prediction > 1").count() == 0
