@@ -121,3 +121,10 @@ def test_trained_tree_laws(spark, small_dir, scratch):
     for r in stats.collect():
         assert r.p == pytest.approx(r.m)
     assert scored.where((F.col("prediction") < 0) | (F.col("prediction") > 1)).count() == 0
+
+
+def test_packing_rejects_a_null_feature(spark):
+    rows = spark.createDataFrame([(1, 1.0, None, 0)], "click_id long, x double, y double, is_attributed int")
+    with pytest.raises(Exception):
+        M.assembler(["x", "y"]).transform(rows).collect()
+    assert M.rows_with_features(rows, ["x", "y"]).count() == 0
