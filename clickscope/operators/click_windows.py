@@ -6,20 +6,21 @@ source to one task, and click bots are exactly the sources with the most clicks:
 bot holding a third of a 100 TB log would have to be sorted and scanned by a single
 task. So the features are computed in two levels:
 
-1. **Cells.** Rows are grouped by their cell ``(ip, app, second)``. The cell table
-   holds per-second counts and label sums. Its size per source is bounded by the
-   number of distinct seconds in the log's time span, not by the number of clicks,
-   so a bot's burst of many clicks in one second becomes one row.
-2. **Windows over cells.** Running totals per ``(ip, app)``, the range count over
-   ``[t + lower, t + upper]`` seconds and the previous distinct second are windows
-   over the cell table, partitioned by ``ip`` once.
-3. **Back to rows.** Each row joins its cell on the cell key and adds what happens
-   inside its own second (rows ordered by the tie-break columns).
-
-The row table is shuffled once, by cell, which spreads a hot source over as many
-tasks as it has busy seconds. Each key is carried as a pair of non-null columns
-(value or 0, and an is-null flag), so a null ``ip``, ``app`` or time forms a group
-of its own and still matches in the join.
+1. **Sub-cells.** Rows are grouped by cell ``(ip, app, second)`` and, inside a cell,
+   by blocks of 65,536 click ids. The sub-cell table holds per-block counts and
+   label sums. Its size per source is bounded by the source's busy seconds (times
+   apps and id blocks), not by its clicks, and no block holds more than 65,536 ids,
+   so even a burst of millions of clicks in one second is spread over many tasks.
+2. **Windows over sub-cells.** Running totals per ``(ip, app)``, the range count over
+   ``[t + lower, t + upper]`` seconds, the previous distinct second and each block's
+   offset inside its cell are windows over the sub-cell table, partitioned by ``ip``
+   once, with growing frames only.
+3. **Back to rows.** Each row joins its sub-cell and adds what happens inside its
+   own block (rows ordered by the tie-break columns).
+
+The row table is shuffled once, by sub-cell. Each key is carried as a pair of
+non-null columns (value or 0, and an is-null flag), so a null ``ip``, ``app`` or time
+forms a group of its own and still matches in the join.
 
 Ordering follows the feature definitions: time ascending with null times first,
 ties broken by the given order columns (``click_id`` by default).
@@ -88,6 +89,7 @@ def add_window_stats(
     upper: int = 600,
     pair_carry: DataFrame | None = None,
     ip_carry: DataFrame | None = None,
+    sub_cell_ids: int = 1 << 16,
 ) -> DataFrame:
     """Add every per-click window statistic to ``df`` (whose time is epoch seconds).
 
@@ -120,63 +122,92 @@ def add_window_stats(
         order_key = F.col(order_cols[0])
     else:
         order_key = F.struct(*[F.col(c) for c in order_cols])
-    rows = df.withColumns({**keys, _ORD: order_key})
-
-    # 1. Cells: per (ip, app, second) counts. Map-side partial aggregation folds a
-    #    burst of same-second clicks before the shuffle.
-    cells = rows.groupBy(*cell_key).agg(
+    # Sub-cells split a cell by blocks of the leading order column (click ids), so a
+    # burst of clicks in one second is ranked by many tasks; a null id sorts first.
+    lead = F.col(order_cols[0])
+    sub = F.coalesce(F.floor(lead / F.lit(sub_cell_ids)).cast("long"), F.lit(-(2**63)))
+    sub_key = cell_key + ["_sub"]
+    rows = df.withColumns({**keys, _ORD: order_key, "_sub": sub})
+
+    # 1. Sub-cells: per (ip, app, second, id block) counts. Map-side partial
+    #    aggregation folds a burst of same-second clicks before the shuffle.
+    subs = rows.groupBy(*sub_key).agg(
         F.first(F.col(time)).alias("_t"),
-        F.count(F.lit(1)).alias("c_rows"),
-        F.count(F.col(time)).alias("c_timed"),
-        F.count(F.col(label)).alias("c_labels"),
-        F.sum(F.col(label)).alias("c_label_sum"),
-        F.min(_ORD).alias("c_first_ord"),
+        F.count(F.lit(1)).alias("u_rows"),
+        F.count(F.col(time)).alias("u_timed"),
+        F.count(F.col(label)).alias("u_labels"),
+        F.sum(F.col(label)).alias("u_label_sum"),
+        F.min(_ORD).alias("u_first_ord"),
     )
 
-    # 2. Windows over cells, all partitioned by ip (one shuffle of the cell table);
-    #    (ip, app) windows are a finer grouping of the same layout. Same-second
-    #    values come from a zero-width range frame, so they share the ip sort.
-    cells = cells.repartition(*ip_key)
+    # 2. Windows over sub-cells, all partitioned by ip (one shuffle of this narrow
+    #    table); cells, (ip, app) pairs and seconds are finer groupings of the same
+    #    layout. Every frame grows from the partition start, which Spark updates
+    #    incrementally (a sliding frame is re-aggregated for every row):
+    #    - totals before a cell = running total through its second minus the cell;
+    #    - the range count = running count up to t + upper minus up to t + lower - 1;
+    #    - a sub-cell's offset = totals of the cell's earlier sub-cells.
+    subs = subs.repartition(*ip_key)
     t_order = F.col("_t").asc_nulls_first()
     by_pair = Window.partitionBy(*ip_key, "_k_app", "_n_app").orderBy(t_order)
-    before = by_pair.rowsBetween(Window.unboundedPreceding, -1)
+    through_second = by_pair.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    in_cell = Window.partitionBy(*cell_key)
     by_ip = Window.partitionBy(*ip_key).orderBy(t_order)
-    cell_stats = cells.select(
-        *cell_key,
-        F.sum("c_rows").over(before).alias("b_rows"),
-        F.sum("c_timed").over(before).alias("b_timed"),
-        F.sum("c_labels").over(before).alias("b_labels"),
-        F.sum("c_label_sum").over(before).alias("b_label_sum"),
-        # Range count as the difference of two growing frames: Spark updates a frame
-        # that starts at the partition's first row incrementally, while a sliding
-        # frame is re-aggregated for every row (costly for a source with many clicks).
+    earlier_subs = Window.partitionBy(*cell_key).orderBy("_sub").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+
+    def before_cell(c: str) -> Column:
+        return _n(F.sum(c).over(through_second)) - _n(F.sum(c).over(in_cell))
+
+    label_sums_before = F.when(
+        before_cell("u_labels") > 0, before_cell("u_label_sum")
+    )
+    cell_stats = subs.select(
+        *sub_key,
+        before_cell("u_rows").alias("b_rows"),
+        before_cell("u_timed").alias("b_timed"),
+        before_cell("u_labels").alias("b_labels"),
+        label_sums_before.alias("b_label_sum"),
         (
-            F.sum("c_timed").over(by_ip.rangeBetween(Window.unboundedPreceding, upper))
+            F.sum("u_timed").over(by_ip.rangeBetween(Window.unboundedPreceding, upper))
             - F.coalesce(
-                F.sum("c_timed").over(by_ip.rangeBetween(Window.unboundedPreceding, lower - 1)),
+                F.sum("u_timed").over(by_ip.rangeBetween(Window.unboundedPreceding, lower - 1)),
                 F.lit(0),
             )
         ).alias("s_range_count"),
         F.max("_t").over(by_ip.rangeBetween(Window.unboundedPreceding, -1)).alias("s_prev_second"),
-        F.min("c_first_ord").over(by_ip.rangeBetween(0, 0)).alias("s_first_ord"),
+        F.min("u_first_ord").over(by_ip.rangeBetween(0, 0)).alias("s_first_ord"),
+        _n(F.sum("u_rows").over(earlier_subs)).alias("o_rows"),
+        _n(F.sum("u_labels").over(earlier_subs)).alias("o_labels"),
+        F.sum("u_label_sum").over(earlier_subs).alias("o_label_sum"),
     )
 
     if pair_carry is not None or ip_carry is not None:
         cell_stats = _apply_carry(cell_stats, pair_carry, ip_carry)
+    sub_stats = cell_stats
 
-    # 3. Inside each cell: order rows by the tie-break columns. The row table is
-    #    shuffled once, by cell, and the join below reuses that layout.
-    in_cell = Window.partitionBy(*cell_key).orderBy(_ORD)
-    in_cell_run = in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # 3. Inside each sub-cell: order rows by the tie-break columns. The row table is
+    #    shuffled once, by sub-cell, and the join below reuses that layout.
+    in_sub = Window.partitionBy(*sub_key).orderBy(_ORD)
+    in_sub_run = in_sub.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumns(
         {
-            "w_rank": F.row_number().over(in_cell),
-            "w_labels": F.count(F.col(label)).over(in_cell_run),
-            "w_label_sum": F.sum(F.col(label)).over(in_cell_run),
+            "w_local_rank": F.row_number().over(in_sub),
+            "w_local_labels": F.count(F.col(label)).over(in_sub_run),
+            "w_local_label_sum": F.sum(F.col(label)).over(in_sub_run),
         }
     )
 
-    joined = rows.join(cell_stats, cell_key)
+    joined = rows.join(sub_stats, sub_key).withColumns(
+        {
+            "w_rank": F.col("o_rows") + F.col("w_local_rank"),
+            "w_labels": F.col("o_labels") + F.col("w_local_labels"),
+            "w_label_sum": F.when(
+                F.col("o_label_sum").isNull() & F.col("w_local_label_sum").isNull(), F.lit(None)
+            ).otherwise(_n(F.col("o_label_sum")) + _n(F.col("w_local_label_sum"))),
+        }
+    )
 
     t = F.col(time)
     timed = t.isNotNull().cast("long")
@@ -213,8 +244,8 @@ def add_window_stats(
             ),
         }
     )
-    work = [c for c in out.columns if c.startswith(("b_", "s_", "w_", "c_"))]
-    return out.drop(*cell_key, _ORD, "_rows_before", *work)
+    work = [c for c in out.columns if c.startswith(("b_", "s_", "w_", "c_", "o_"))]
+    return out.drop(*cell_key, _ORD, "_sub", "_rows_before", *work)
 
 
 def _apply_carry(

@@ -103,3 +103,43 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert sorted(r["rank"] for r in ranked) == list(range(1, 1001))
     in_order = sorted(ranked, key=lambda r: r["rank"])
     assert [(r.g, r.k) for r in in_order] == sorted(((r.g, r.k) for r in ranked), key=lambda x: (-x[0], x[1]))
+
+
+def test_bursts_split_into_sub_cells_match_plain_windows(spark):
+    # Made-up bursts: 4000 clicks of a few sources within 40 seconds, with replays
+    # (repeated click ids), null times and null labels; sub-cells of 4 ids each.
+    base = spark.range(0, 4000).select(
+        (F.col("id") % 3700).alias("click_id"),
+        (F.col("id") % 3).cast("long").alias("ip"),
+        (F.col("id") % 2).cast("long").alias("app"),
+        F.when(F.col("id") % 101 == 0, F.lit(None)).otherwise(F.col("id") % 40).cast("long").alias("utc_click_time"),
+        F.when(F.col("id") % 67 == 0, F.lit(None)).otherwise((F.col("id") % 7 == 0).cast("int")).alias("is_attributed"),
+    )
+    # replays must be identical copies: derive every column from the click id
+    clicks = base.select("click_id").distinct().join(
+        base.dropDuplicates(["click_id"]), "click_id"
+    ).unionByName(base.where(F.col("click_id") < 300).dropDuplicates(["click_id"]))
+    got = add_window_stats(clicks, sub_cell_ids=4).select(
+        "click_id", "running_click_count", "running_attributed_sum", "prior_rate",
+        "prev_click_time", "range_click_count",
+    )
+    t = F.col("utc_click_time").asc_nulls_first()
+    run = Window.partitionBy("ip", "app").orderBy(t, "click_id").rowsBetween(Window.unboundedPreceding, 0)
+    prior = Window.partitionBy("ip", "app").orderBy(t, "click_id").rowsBetween(Window.unboundedPreceding, -1)
+    seq = Window.partitionBy("ip").orderBy(t, "click_id")
+    fwd = Window.partitionBy("ip").orderBy(t).rangeBetween(0, 600)
+    want = clicks.select(
+        "click_id",
+        F.count("utc_click_time").over(run).alias("running_click_count"),
+        F.sum("is_attributed").over(run).alias("running_attributed_sum"),
+        F.when(F.count(F.lit(1)).over(prior) == 0, F.lit(0.0)).otherwise(
+            F.try_divide(F.sum("is_attributed").over(prior).cast("double"), F.count("utc_click_time").over(prior))
+        ).alias("prior_rate"),
+        F.lag("utc_click_time").over(seq).alias("prev_click_time"),
+        (F.count("utc_click_time").over(fwd) - 1).alias("range_click_count"),
+    )
+    # replayed twins are identical, so compare as multisets of rows
+    def key(row):
+        return tuple((v is None, v if v is not None else 0) for v in row)
+
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
