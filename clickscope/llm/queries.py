@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import decontamination, exact_dedup, language_id, mixing, simhash
+from clickscope.llm import decontamination, exact_dedup, language_id, licenses, mixing, passages, repeats, simhash
 from clickscope.sources.tables import table_path
 
 
@@ -48,3 +48,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources at weights 1, 2 and 3 takes from each document."""
     documents, _, _ = mixing.mix_sources(_table(spark, tables_dir, "documents"))
     return documents
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that documents name or whose notices they hold."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur again."""
+    found = repeats.cut_repeats(_table(spark, tables_dir, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of documents that share a passage of fifty words or nearly so."""
+    return passages.near_duplicate_passages(_table(spark, tables_dir, "documents"), least_words=50, similarity=0.8)
