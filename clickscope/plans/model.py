@@ -45,7 +45,10 @@ class TrainingRun:
 
 
 def split_rows(kept: DataFrame, settings: M.TreeSettings) -> tuple[DataFrame, DataFrame]:
-    bucket = M.keyed_bucket("click_id", settings.split_seed)
+    """Training and test rows by click id, or by the other columns where a row has none."""
+    others = F.xxhash64(*[c for c in kept.columns if c != "click_id"])
+    key = F.coalesce(F.col("click_id"), others)
+    bucket = M.keyed_bucket(key, settings.split_seed)
     return kept.where(bucket < settings.train_share), kept.where(bucket >= settings.train_share)
 
 

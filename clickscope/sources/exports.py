@@ -36,19 +36,21 @@ def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a folder of CSV files with a header, by declared schema or by inference.
 
-    Columns are bound by name from the header when a schema is given. Zone-less times
-    are read as UTC whatever the session zone.
+    With a schema, columns are bound by name from the files' common header: their order
+    does not matter, missing ones are null and others are left out. Zone-less times are
+    read as UTC whatever the session zone.
     """
     reader = (
         spark.read.option("header", True)
         .option("timestampFormat", CSV_TIME_FORMAT)
         .option("timeZone", "UTC")
     )
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    header = spark.read.option("header", True).csv(path).columns
+    in_file = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in header])
+    return reader.schema(in_file).csv(path).select(
+        *[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def json_rows(df: DataFrame, key: str | None = "click_id") -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.time import parse_utc_time
+from clickscope.sources.tables import read_if_exists
 
 CLICK_FIELDS = [
     "click_id",
@@ -45,7 +46,8 @@ INTEGER_FIELDS = ["click_id", "ip", "app", "device", "os", "channel"]
 TIME_FIELDS = ["click_time", "attributed_time"]
 
 # A comma separates fields only when an even number of double quotes follows it.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Possessive quantifiers keep the search from recursing on lines full of quotes.
+_FIELD_SPLIT = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 _INTEGER = r"^-?[0-9]+$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -255,12 +257,7 @@ class LandedClickIngest:
         self.manifest_path = f"{self.root}/manifest"
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("file_name string, run_id string").parquet(
-                self.manifest_path
-            )
-        except Exception:
-            return None
+        return read_if_exists(self.spark, self.manifest_path, "file_name string, run_id string")
 
     def run(self, lines: DataFrame) -> str:
         """Ingest every not yet committed file of ``lines``; return the run id."""
@@ -294,12 +291,11 @@ class LandedClickIngest:
         empty = self.spark.createDataFrame([], schema)
         if manifest is None:
             return empty
-        try:
-            data = self.spark.read.schema(schema + ", run_id string").parquet(path)
-        except Exception:
+        data = read_if_exists(self.spark, path, schema + ", run_id string")
+        if data is None:
             return empty
-        runs = manifest.select("run_id").distinct()
-        return data.join(runs, "run_id", "left_semi").drop("run_id")
+        # By file, not by run: a manifest may have been cut short while it was written.
+        return data.join(manifest, ["run_id", "file_name"], "left_semi").select(*empty.columns)
 
     def clicks(self) -> DataFrame:
         return self._committed(

@@ -6,6 +6,7 @@ relies on, and lets Spark prune columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,6 +29,19 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there.
+
+    Any other failure is raised: taking it for an empty table would lose what is stored.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The logged clicks, one row per logged row (replays included)."""
     return read_parquet(spark, table_path(tables_dir, "click_log"), CLICK_LOG_SCHEMA)
