@@ -147,7 +147,7 @@ def mix_sources(
     numbered = sized.join(F.broadcast(catalogue), sized["source"].eqNullSafe(catalogue["name"])).drop("name")
 
     # Running sums per source in two steps, so that a large source is many tasks' work.
-    parts = max(1, sum(r["rows"] for r in totals) // 20_000)
+    parts = 64 + sum(r["rows"] for r in totals) // 20_000
     dealt = numbered.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
     part_sums = dealt.groupBy("source_no", "part").agg(F.sum("size").alias("part_size"))
     before = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
