@@ -244,6 +244,23 @@ def _compare(length: int, crowd: int):
     return joined(rows)
 
 
+def kinds_of_surroundings(found: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split places with a ``key``, a digest ``around`` them, ``doc`` and ``at``.
+
+    The first table has all places whose surroundings occur again, with the first such
+    place as ``holder``. The second has one place for each kind of surroundings under a
+    key that has several kinds. Equal surroundings are counted before the shuffle and
+    joined back, so a passage that is everywhere does not end up in one task.
+    """
+    kinds = materialize(
+        found.groupBy(key, "around")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "at")).alias("holder"))
+        .selectExpr("*", f"min(around) OVER (PARTITION BY {key}) <> max(around) OVER (PARTITION BY {key}) AS varied")
+        .where("copies > 1 OR varied"), "kinds")
+    again = found.join(kinds.where("copies > 1").select(key, "around", "holder"), [key, "around"])
+    return again, kinds.where("varied").select(key, "holder.*")
+
+
 def repeated_stretches(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, crowd: int = 20_000
 ) -> DataFrame:
@@ -259,18 +276,10 @@ def repeated_stretches(
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("binary").alias("text")).where(
         F.octet_length("text") >= length)
     found = texts.mapInArrow(_find_anchors(length), f"hash long, around long, doc {kind}, at long")
-    met = materialize(
-        found.repartition("hash").selectExpr(
-            "*",
-            "min(around) OVER (PARTITION BY hash) <> max(around) OVER (PARTITION BY hash) AS varied",
-            "count(*) OVER (PARTITION BY hash, around) AS copies",
-            "row_number() OVER (PARTITION BY hash, around ORDER BY doc, at) AS copy")
-        .where("copies > 1 OR varied")
-        .selectExpr("hash", "doc", "at", "copies > 1 AS settled", "varied AND copy = 1 AS open"), "anchors")
-    settled = met.where("settled").select(
+    settled, opened = kinds_of_surroundings(materialize(found, "anchors"), "hash")
+    settled = settled.select(
         "doc", F.greatest(F.lit(0), F.col("at") - before).alias("first"), (F.col("at") + length).alias("last"))
-    opened = met.where("open").groupBy(F.col("doc").alias("open_doc")).agg(
-        F.collect_list(F.struct("hash", "at")).alias("anchors"))
+    opened = opened.groupBy(F.col("doc").alias("open_doc")).agg(F.collect_list(F.struct("hash", "at")).alias("anchors"))
     around = texts.join(opened, F.col("doc").eqNullSafe(F.col("open_doc"))).select("doc", "text", "anchors")
     compared = materialize(
         around.mapInArrow(_surroundings(length), f"hash long, doc {kind}, at long, left binary, right binary")
