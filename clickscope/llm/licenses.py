@@ -2,12 +2,13 @@
 
 Templates are indexed by word and position. How rare a word is comes from all documents
 scanned. In a file only the rarest licence words are looked up; where such a word stands
-says where its template would start, other rare words of the template vote for that
-start, and a key phrase must stand there word for word.
+says where its template would start. The template's other rare words must agree on that
+start, and its key phrase must stand there word for word.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -57,30 +58,39 @@ NOTICES = (
 
 
 class RareWordIndex:
-    """Templates by their rarest words, with positions relative to the key phrase."""
+    """Postings of the templates' rarest words, with positions relative to the key phrase.
 
-    def __init__(self, frequency: dict[bytes, int], anchors: int = 4):
-        self.entries = []
+    A template counts if ``least`` of its ``anchors`` rarest words stand in their places.
+    Then one of the very rarest does, so no others need postings, and common words are
+    never looked up.
+    """
+
+    def __init__(self, frequency: dict[bytes, int], least: float, anchors: int = 4):
+        self.least = least
+        self.postings: dict[bytes, list] = {}
         for template in (*NAMES, *NOTICES):
             phrase, text = template.phrase.encode().split(), template.text.encode().split()
             start = next(i for i in range(len(text)) if text[i:i + len(phrase)] == phrase)
             rare = sorted(range(len(text)), key=lambda i: (frequency.get(text[i], 0), text[i], i))[:anchors]
-            first = min(range(len(phrase)), key=lambda i: (frequency.get(phrase[i], 0), phrase[i], i))
-            self.entries.append((template, phrase, first, [(i - start, text[i]) for i in rare]))
+            places = [(i - start, text[i]) for i in rare]
+            for place, word in places[:len(rare) - math.ceil(least * len(rare)) + 1]:
+                self.postings.setdefault(word, []).append((place, template, phrase, places))
 
     def find(self, words: list[bytes]) -> Iterator[tuple[Template, int, float]]:
         """Template, start of its phrase and share of its rare words in their places."""
-        own = set(words)
-        for template, phrase, first, rare in self.entries:
-            if phrase[first] not in own:
-                continue
+        seen = set()
+        for rare in self.postings.keys() & set(words):
             at = -1
-            for _ in range(words.count(phrase[first])):
-                at = words.index(phrase[first], at + 1)
-                start = at - first
-                if start >= 0 and words[start:start + len(phrase)] == phrase:
-                    met = sum(0 <= start + i < len(words) and words[start + i] == word for i, word in rare)
-                    yield template, start, met / len(rare)
+            for _ in range(words.count(rare)):
+                at = words.index(rare, at + 1)
+                for place, template, phrase, places in self.postings[rare]:
+                    start = at - place
+                    if start < 0 or (template, start) in seen or words[start:start + len(phrase)] != phrase:
+                        continue
+                    seen.add((template, start))
+                    met = sum(0 <= start + i < len(words) and words[start + i] == word for i, word in places)
+                    if met >= self.least * len(places):
+                        yield template, start, met / len(places)
 
 
 def _document_frequency(docs: DataFrame, text_col: str) -> dict[bytes, int]:
@@ -109,7 +119,7 @@ def scan_licenses(
     the notices of which ``least`` of the rare words stand in place; ``score`` is the
     best such share, or 0.5 where only a name stands. Null and empty texts have no words.
     """
-    index = RareWordIndex(_document_frequency(docs, text_col))
+    index = RareWordIndex(_document_frequency(docs, text_col), least)
     names = set(NAMES)
 
     def scan(text: bytes | None) -> tuple:
@@ -120,7 +130,7 @@ def scan_licenses(
                 places.append(start)
                 base.add(template.label)
                 score = max(score, 0.5)
-            elif share >= least:
+            else:
                 labels.add(template.label)
                 score = max(score, share)
         return (len(words), len(places), min(places, default=None), max(places, default=None),
