@@ -2,25 +2,20 @@
 
 Every feature here is a window over the clicks of one ``ip`` (or one ``(ip, app)``
 pair) in time order. A plain ``Window.partitionBy("ip")`` sends all clicks of a
-source to one task, and click bots are exactly the sources with the most clicks: a
-bot holding a third of a 100 TB log would have to be sorted and scanned by a single
-task. So the features are computed in two levels:
-
-1. **Sub-cells.** Rows are grouped by cell ``(ip, app, second)`` and, inside a cell,
-   by blocks of 65,536 click ids. The sub-cell table holds per-block counts and
-   label sums. Its size per source is bounded by the source's busy seconds (times
-   apps and id blocks), not by its clicks, and no block holds more than 65,536 ids,
-   so even a burst of millions of clicks in one second is spread over many tasks.
-2. **Windows over sub-cells.** Running totals per ``(ip, app)``, the range count over
-   ``[t + lower, t + upper]`` seconds, the previous distinct second and each block's
-   offset inside its cell are windows over the sub-cell table, partitioned by ``ip``
-   once, with growing frames only.
-3. **Back to rows.** Each row joins its sub-cell and adds what happens inside its
-   own block (rows ordered by the tie-break columns).
-
-The row table is shuffled once, by sub-cell. Each key is carried as a pair of
-non-null columns (value or 0, and an is-null flag), so a null ``ip``, ``app`` or time
-forms a group of its own and still matches in the join.
+source to one task, and click bots are exactly the sources with the most clicks. So
+histories are cut by time, and small tables carry over what came before a cut:
+
+- **Pairs** (:func:`add_pair_stats`): running totals within a minute of an
+  ``(ip, app)``, plus the totals of its earlier minutes.
+- **Sources** (:func:`add_source_stats`): clicks per ``(ip, second)`` are put in hours.
+  An hour also gets the neighbouring seconds that its range counts reach, and the last
+  second before it.
+
+The largest piece of work is one minute of a pair or one second of a source, however
+long the history is. Each of the two shuffles the rows once.
+
+Each key is carried as a pair of non-null columns (value or 0, and an is-null flag), so
+a null ``ip`` or ``app`` forms a group of its own and still matches in the joins.
 
 Ordering follows the feature definitions: time ascending with null times first,
 ties broken by the given order columns (``click_id`` by default).
@@ -38,8 +33,11 @@ from clickscope.functions.time import epoch_seconds
 TIME = "utc_click_time"
 ATTRIBUTED_TIME = "utc_attributed_time"
 
-# Working columns; dropped before results are returned.
-_ORD = "_ord"
+# The slice of clicks without a time; it comes before all others.
+_UNTIMED = -(2**63)
+
+# What is summed over a pair's clicks.
+_TOTALS = ("rows", "timed", "labels", "label_sum")
 
 
 def with_epoch_seconds(
@@ -77,7 +75,7 @@ def _null_safe_key(name: str, col: str) -> dict[str, Column]:
     return {f"_k_{name}": F.coalesce(F.col(col), F.lit(0)), f"_n_{name}": F.col(col).isNull()}
 
 
-def add_window_stats(
+def add_pair_stats(
     df: DataFrame,
     *,
     ip: str = "ip",
@@ -85,15 +83,10 @@ def add_window_stats(
     time: str = TIME,
     label: str = "is_attributed",
     order_cols: Sequence[str] = ("click_id",),
-    lower: int = 0,
-    upper: int = 600,
     pair_carry: DataFrame | None = None,
-    ip_carry: DataFrame | None = None,
-    sub_cell_ids: int = 1 << 16,
+    slice_seconds: int = 60,
 ) -> DataFrame:
-    """Add every per-click window statistic to ``df`` (whose time is epoch seconds).
-
-    Added columns:
+    """Add the running statistics of each click's ``(ip, app)``.
 
     - ``running_click_count``: rows of the same ``(ip, app)`` with a non-null time,
       up to and including this row.
@@ -102,181 +95,163 @@ def add_window_stats(
     - ``avg_valid_click_count``: the two above divided; null on a zero count.
     - ``prior_rate``: the same rate over strictly earlier rows; 0.0 when there is
       no earlier row, null when earlier rows exist but none has a time or a label.
-    - ``prev_click_time``: time of the previous row of the same ``ip``, any app;
-      null for the first row and after a null-time row.
-    - ``click_time_delta``: time minus ``prev_click_time``, 0 when that is null.
-    - ``range_click_count``: rows of the same ``ip`` with a time in
-      ``[t + lower, t + upper]``, minus one for the row itself; -1 for a null time.
 
-    ``df`` may be the tail of a longer history (every row of a source from some
-    second on); the part before it is then summarised by ``pair_carry`` (per ``ip``,
-    ``app``: ``carry_rows``, ``carry_timed``, ``carry_labels``, ``carry_label_sum``)
-    and ``ip_carry`` (per ``ip``: ``carry_prev_second``, its latest second). Range
-    counts only see rows of ``df``, so the tail must reach back ``-lower`` seconds
-    before the first row whose count is wanted.
+    ``slice_seconds`` sets how histories are cut; the result does not depend on it.
     """
-    keys = {**_null_safe_key("ip", ip), **_null_safe_key("app", app), **_null_safe_key("t", time)}
-    cell_key = list(keys)
-    ip_key = ["_k_ip", "_n_ip"]
-    if len(order_cols) == 1:
-        order_key = F.col(order_cols[0])
-    else:
-        order_key = F.struct(*[F.col(c) for c in order_cols])
-    # Sub-cells split a cell by blocks of the leading order column (click ids), so a
-    # burst of clicks in one second is ranked by many tasks; a null id sorts first.
-    lead = F.col(order_cols[0])
-    sub = F.coalesce(F.floor(lead / F.lit(sub_cell_ids)).cast("long"), F.lit(-(2**63)))
-    sub_key = cell_key + ["_sub"]
-    rows = df.withColumns({**keys, _ORD: order_key, "_sub": sub})
-
-    # 1. Sub-cells: per (ip, app, second, id block) counts. Map-side partial
-    #    aggregation folds a burst of same-second clicks before the shuffle.
-    subs = rows.groupBy(*sub_key).agg(
-        F.first(F.col(time)).alias("_t"),
-        F.count(F.lit(1)).alias("u_rows"),
-        F.count(F.col(time)).alias("u_timed"),
-        F.count(F.col(label)).alias("u_labels"),
-        F.sum(F.col(label)).alias("u_label_sum"),
-        F.min(_ORD).alias("u_first_ord"),
-    )
-
-    # 2. Windows over sub-cells, all partitioned by ip (one shuffle of this narrow
-    #    table); cells, (ip, app) pairs and seconds are finer groupings of the same
-    #    layout. Every frame grows from the partition start, which Spark updates
-    #    incrementally (a sliding frame is re-aggregated for every row):
-    #    - totals before a cell = running total through its second minus the cell;
-    #    - the range count = running count up to t + upper minus up to t + lower - 1;
-    #    - a sub-cell's offset = totals of the cell's earlier sub-cells.
-    subs = subs.repartition(*ip_key)
-    t_order = F.col("_t").asc_nulls_first()
-    by_pair = Window.partitionBy(*ip_key, "_k_app", "_n_app").orderBy(t_order)
-    through_second = by_pair.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    in_cell = Window.partitionBy(*cell_key)
-    by_ip = Window.partitionBy(*ip_key).orderBy(t_order)
-    earlier_subs = Window.partitionBy(*cell_key).orderBy("_sub").rowsBetween(
-        Window.unboundedPreceding, -1
+    pair = {**_null_safe_key("ip", ip), **_null_safe_key("app", app)}
+    keys = [*pair, "_slice"]
+    rows = df.withColumns(
+        {**pair, "_slice": F.coalesce(F.floor(F.col(time) / slice_seconds), F.lit(_UNTIMED))}
     )
+    totals = dict(zip(_TOTALS, (F.count(F.lit(1)), F.count(time), F.count(label), F.sum(label))))
 
-    def before_cell(c: str) -> Column:
-        return _n(F.sum(c).over(through_second)) - _n(F.sum(c).over(in_cell))
+    slices = rows.groupBy(*keys).agg(*[total.alias(f"_b_{n}") for n, total in totals.items()])
+    earlier = Window.partitionBy(*pair).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = slices.select(*keys, *[_n(F.sum(f"_b_{n}").over(earlier)).alias(f"_b_{n}") for n in totals])
+    if pair_carry is not None:
+        carry = pair_carry.select(
+            *[c.alias(k) for k, c in {**_null_safe_key("ip", "ip"), **_null_safe_key("app", "app")}.items()],
+            *[f"carry_{n}" for n in totals],
+        )
+        before = before.join(carry, list(pair), "left").select(
+            *keys, *[(F.col(f"_b_{n}") + _n(F.col(f"carry_{n}"))).alias(f"_b_{n}") for n in totals]
+        )
 
-    label_sums_before = F.when(
-        before_cell("u_labels") > 0, before_cell("u_label_sum")
+    so_far = (
+        Window.partitionBy(*keys)
+        .orderBy(F.col(time).asc_nulls_first(), *order_cols)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    cell_stats = subs.select(
-        *sub_key,
-        before_cell("u_rows").alias("b_rows"),
-        before_cell("u_timed").alias("b_timed"),
-        before_cell("u_labels").alias("b_labels"),
-        label_sums_before.alias("b_label_sum"),
-        (
-            F.sum("u_timed").over(by_ip.rangeBetween(Window.unboundedPreceding, upper))
-            - F.coalesce(
-                F.sum("u_timed").over(by_ip.rangeBetween(Window.unboundedPreceding, lower - 1)),
-                F.lit(0),
-            )
-        ).alias("s_range_count"),
-        F.max("_t").over(by_ip.rangeBetween(Window.unboundedPreceding, -1)).alias("s_prev_second"),
-        F.min("u_first_ord").over(by_ip.rangeBetween(0, 0)).alias("s_first_ord"),
-        _n(F.sum("u_rows").over(earlier_subs)).alias("o_rows"),
-        _n(F.sum("u_labels").over(earlier_subs)).alias("o_labels"),
-        F.sum("u_label_sum").over(earlier_subs).alias("o_label_sum"),
-    )
-
-    if pair_carry is not None or ip_carry is not None:
-        cell_stats = _apply_carry(cell_stats, pair_carry, ip_carry)
-    sub_stats = cell_stats
-
-    # 3. Inside each sub-cell: order rows by the tie-break columns. The row table is
-    #    shuffled once, by sub-cell, and the join below reuses that layout.
-    in_sub = Window.partitionBy(*sub_key).orderBy(_ORD)
-    in_sub_run = in_sub.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumns(
+    joined = rows.withColumns({f"_w_{n}": total.over(so_far) for n, total in totals.items()}).join(before, keys)
+    n_rows, n_timed, n_labels, label_sum = (F.col(f"_b_{n}") + _n(F.col(f"_w_{n}")) for n in totals)
+    earlier_timed = n_timed - F.col(time).isNotNull().cast("long")
+    earlier_labels = n_labels - F.col(label).isNotNull().cast("long")
+    earlier_sum = F.when(earlier_labels > 0, label_sum - _n(F.col(label)))
+    running_sum = F.when(n_labels > 0, label_sum)
+    return joined.withColumns(
         {
-            "w_local_rank": F.row_number().over(in_sub),
-            "w_local_labels": F.count(F.col(label)).over(in_sub_run),
-            "w_local_label_sum": F.sum(F.col(label)).over(in_sub_run),
+            "running_click_count": n_timed,
+            "running_attributed_sum": running_sum,
+            "avg_valid_click_count": F.try_divide(running_sum.cast("double"), n_timed),
+            "prior_rate": F.when(n_rows == 1, F.lit(0.0)).otherwise(
+                F.try_divide(earlier_sum.cast("double"), earlier_timed)
+            ),
         }
-    )
+    ).drop(*keys, *[f"_{side}_{n}" for side in "bw" for n in totals])
 
-    joined = rows.join(sub_stats, sub_key).withColumns(
-        {
-            "w_rank": F.col("o_rows") + F.col("w_local_rank"),
-            "w_labels": F.col("o_labels") + F.col("w_local_labels"),
-            "w_label_sum": F.when(
-                F.col("o_label_sum").isNull() & F.col("w_local_label_sum").isNull(), F.lit(None)
-            ).otherwise(_n(F.col("o_label_sum")) + _n(F.col("w_local_label_sum"))),
-        }
-    )
 
-    t = F.col(time)
-    timed = t.isNotNull().cast("long")
-    run_count = _n(F.col("b_timed")) + F.when(t.isNotNull(), F.col("w_rank")).otherwise(F.lit(0))
-    labels_incl = _n(F.col("b_labels")) + F.col("w_labels")
-    run_sum = F.when(labels_incl > 0, _n(F.col("b_label_sum")) + _n(F.col("w_label_sum")))
-    rows_before = _n(F.col("b_rows")) + F.col("w_rank") - 1
-    prior_count = F.col("running_click_count") - timed
-    prior_labels = labels_incl - F.col(label).isNotNull().cast("long")
-    prior_sum = F.when(prior_labels > 0, F.col("running_attributed_sum") - _n(F.col(label)))
-    first_in_second = (F.col(_ORD) == F.col("s_first_ord")) & (F.col("w_rank") == 1)
-    prev = F.when(t.isNull(), F.lit(None).cast("long")).when(
-        first_in_second, F.col("s_prev_second")
-    ).otherwise(t)
-
-    out = joined.withColumns(
-        {
-            "running_click_count": run_count,
-            "running_attributed_sum": run_sum,
-            "prev_click_time": prev,
-            "_rows_before": rows_before,
-        }
-    ).withColumns(
-        {
-            "avg_valid_click_count": F.try_divide(
-                F.col("running_attributed_sum").cast("double"), F.col("running_click_count")
-            ),
-            "prior_rate": F.when(F.col("_rows_before") == 0, F.lit(0.0)).otherwise(
-                F.try_divide(prior_sum.cast("double"), prior_count)
-            ),
-            "click_time_delta": F.coalesce(t - F.col("prev_click_time"), F.lit(0)),
-            "range_click_count": F.when(t.isNull(), F.lit(-1)).otherwise(
-                F.col("s_range_count") - 1
-            ),
-        }
+def _second_stats(
+    clicks: DataFrame, source: list[str], lower: int, upper: int, ip_carry: DataFrame | None, block_seconds: int
+) -> DataFrame:
+    """Per source and busy second ``_t``: clicks in ``[_t + lower, _t + upper]``, previous second."""
+
+    def block(second: Column) -> Column:
+        return F.floor(second / block_seconds)
+
+    t = F.col("_t")
+    seconds = clicks.groupBy(*source, "_t").agg(F.count(F.lit(1)).alias("_clicks"))
+    reached = F.sequence(block(t - max(upper, 0)), block(t - min(lower, 0)))
+    near = seconds.select(*source, "_t", "_clicks", F.explode(reached).alias("_block"))
+
+    last = clicks.groupBy(*source, block(t).alias("_block")).agg(F.max("_t").alias("_t"))
+    if ip_carry is not None:
+        carry = ip_carry.withColumnRenamed("carry_prev_second", "_t").where(t.isNotNull())
+        last = last.unionByName(carry.select(
+            *[c.alias(k) for k, c in _null_safe_key("ip", "ip").items()], block(t).alias("_block"), "_t"))
+    following = F.lead("_block").over(Window.partitionBy(*source).orderBy("_block", "_t"))
+    carried = last.select(*source, "_t", F.lit(0).cast("long").alias("_clicks"), following.alias("_block"))
+
+    # Growing frames only: Spark updates them row by row, but computes a sliding one anew.
+    by_time = Window.partitionBy(*source, "_block").orderBy("_t")
+
+    def through(end: int) -> Window:
+        return by_time.rangeBetween(Window.unboundedPreceding, end)
+
+    return (
+        near.unionByName(carried.where("_block is not null"))
+        .select(
+            *source, "_t", "_block", "_clicks",
+            (F.sum("_clicks").over(through(upper)) - _n(F.sum("_clicks").over(through(lower - 1)))).alias("_near"),
+            F.max("_t").over(through(-1)).alias("_previous"),
+        )
+        .where((F.col("_block") == block(t)) & (F.col("_clicks") > 0))
+        .drop("_block", "_clicks")
     )
-    work = [c for c in out.columns if c.startswith(("b_", "s_", "w_", "c_", "o_"))]
-    return out.drop(*cell_key, _ORD, "_sub", "_rows_before", *work)
 
 
-def _apply_carry(
-    cell_stats: DataFrame, pair_carry: DataFrame | None, ip_carry: DataFrame | None
+def add_source_stats(
+    df: DataFrame,
+    *,
+    ip: str = "ip",
+    time: str = TIME,
+    order_cols: Sequence[str] = ("click_id",),
+    lower: int = 0,
+    upper: int = 600,
+    ip_carry: DataFrame | None = None,
+    history: DataFrame | None = None,
+    block_seconds: int = 3600,
 ) -> DataFrame:
-    """Add the totals of an earlier part of each source's history to the cell stats."""
-    out = cell_stats
-    if pair_carry is not None:
-        pc = pair_carry.select(
-            *[F.col(c) for c in ("carry_rows", "carry_timed", "carry_labels", "carry_label_sum")],
-            *[v.alias(k) for k, v in {**_null_safe_key("ip", "ip"), **_null_safe_key("app", "app")}.items()],
-        )
-        out = out.join(pc, ["_k_ip", "_n_ip", "_k_app", "_n_app"], "left").withColumns(
+    """Add the statistics of each click among all clicks of its ``ip``.
+
+    - ``prev_click_time``: time of the previous row of the same ``ip``, any app;
+      null for the first row and after a null-time row.
+    - ``click_time_delta``: time minus ``prev_click_time``, 0 when that is null.
+    - ``range_click_count``: rows of the same ``ip`` with a time in
+      ``[t + lower, t + upper]``, minus one for the row itself; -1 for a null time.
+
+    ``history`` holds the same clicks as ``df`` where they are cheaper to read, for
+    example before other columns were added. ``block_seconds`` sets how histories are
+    cut; the result does not depend on it.
+    """
+    keys = {**_null_safe_key("ip", ip), "_t": F.col(time)}
+    source = [k for k in keys if k != "_t"]
+    clicks = (df if history is None else history).select(*[c.alias(k) for k, c in keys.items()])
+    stats = _second_stats(clicks.where("_t is not null"), source, lower, upper, ip_carry, block_seconds)
+
+    rows = df.withColumns(keys)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols))
+    t = F.col(time)
+    return (
+        rows.withColumn("_place", place)
+        .join(stats, list(keys), "left")
+        .withColumn("prev_click_time", F.when(F.col("_place") == 1, F.col("_previous")).otherwise(t))
+        .withColumns(
             {
-                "b_rows": _n(F.col("b_rows")) + _n(F.col("carry_rows")),
-                "b_timed": _n(F.col("b_timed")) + _n(F.col("carry_timed")),
-                "b_labels": _n(F.col("b_labels")) + _n(F.col("carry_labels")),
-                "b_label_sum": F.when(
-                    F.col("b_label_sum").isNull() & F.col("carry_label_sum").isNull(), F.lit(None)
-                ).otherwise(_n(F.col("b_label_sum")) + _n(F.col("carry_label_sum"))),
+                "click_time_delta": F.coalesce(t - F.col("prev_click_time"), F.lit(0)),
+                "range_click_count": F.coalesce(F.col("_near"), F.lit(0)) - 1,
             }
-        ).drop("carry_rows", "carry_timed", "carry_labels", "carry_label_sum")
-    if ip_carry is not None:
-        ic = ip_carry.select(
-            F.col("carry_prev_second"),
-            *[v.alias(k) for k, v in _null_safe_key("ip", "ip").items()],
         )
-        out = out.join(ic, ["_k_ip", "_n_ip"], "left").withColumn(
-            "s_prev_second", F.coalesce(F.col("s_prev_second"), F.col("carry_prev_second"))
-        ).drop("carry_prev_second")
-    return out
+        .drop(*keys, "_place", "_near", "_previous")
+    )
+
+
+def add_window_stats(
+    df: DataFrame,
+    *,
+    order_cols: Sequence[str] = ("click_id",),
+    lower: int = 0,
+    upper: int = 600,
+    pair_carry: DataFrame | None = None,
+    ip_carry: DataFrame | None = None,
+    slice_seconds: int = 60,
+    block_seconds: int = 3600,
+) -> DataFrame:
+    """Add every per-click window statistic to ``df`` (whose time is epoch seconds).
+
+    The columns are those of :func:`add_pair_stats` and :func:`add_source_stats`.
+
+    ``df`` may be the tail of a longer history (every row of a source from some
+    second on); the part before it is then summarised by ``pair_carry`` (per ``ip``,
+    ``app``: ``carry_rows``, ``carry_timed``, ``carry_labels``, ``carry_label_sum``)
+    and ``ip_carry`` (per ``ip``: ``carry_prev_second``, its latest second). Range
+    counts only see rows of ``df``, so the tail must reach back ``-lower`` seconds
+    before the first row whose count is wanted.
+    """
+    paired = add_pair_stats(df, order_cols=order_cols, pair_carry=pair_carry, slice_seconds=slice_seconds)
+    return add_source_stats(
+        paired, order_cols=order_cols, lower=lower, upper=upper, ip_carry=ip_carry, history=df,
+        block_seconds=block_seconds,
+    )
 
 
 def add_click_features(

@@ -7,6 +7,8 @@ per task; no operator here collects a group's rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -267,43 +269,53 @@ def approx_delta_quantiles(
     )
 
 
-def approx_top_ips(clicks: DataFrame, min_share: float = 0.01, counters: int = 2000) -> DataFrame:
+def approx_top_ips(clicks: DataFrame, min_share: float = 0.01, counters: int = 100_000) -> DataFrame:
     """Heavy-hitter sources with at least ``min_share`` of all rows, in one pass.
 
-    Each partition keeps a Misra-Gries summary of ``counters`` entries (its exact
-    counts less the ``counters + 1``-th largest), which undercounts any source by at
-    most the partition's rows / (counters + 1). Summing the summaries gives counts
-    that undercount by at most total / (counters + 1); reporting every source whose
-    summed count reaches ``min_share - 1 / (counters + 1)`` of the total finds all
-    heavy hitters and no source far below the threshold.
+    A frequent-items sketch of ``counters`` entries never counts a source too low and
+    overcounts by a few rows in ``counters`` at most, so every heavy hitter is found.
     """
-    import pandas as pd
-
-    def reduce(counts: pd.Series) -> pd.Series:
-        if len(counts) <= counters:
-            return counts
-        counts = counts.sort_values(ascending=False)
-        cut = int(counts.iloc[counters])
-        counts = counts.iloc[:counters] - cut
-        return counts[counts > 0]
-
-    def summarize(batches):
-        running = pd.Series([], dtype="int64")
-        for pdf in batches:
-            batch = pdf["ip"].dropna().astype("int64").value_counts()
-            running = running.add(batch, fill_value=0).astype("int64")
-            if len(running) > 8 * counters:
-                running = reduce(running)
-        running = reduce(running)
-        yield pd.DataFrame(
-            {"ip": running.index.astype("int64"), "n": running.values.astype("int64")}
-        )
-
-    summaries = clicks.select("ip").mapInPandas(summarize, "ip long, n long")
-    total = clicks.select(F.count(F.lit(1))).scalar()
-    floor = F.lit(min_share - 1.0 / (counters + 1)) * total
+    most = 2 * math.ceil(1 / min_share)
+    sketch = clicks.agg(
+        F.expr(f"approx_top_k(ip, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
     return (
-        summaries.groupBy("ip")
-        .agg(F.sum("n").alias("approx_clicks"))
-        .where(F.col("approx_clicks") >= floor)
+        sketch.select("total", F.explode("top").alias("found"))
+        .where(F.col("found.item").isNotNull() & (F.col("found.count") >= min_share * F.col("total")))
+        .select(F.col("found.item").alias("ip"), F.col("found.count").alias("approx_clicks"))
+    )
+
+
+def install_delay_by_channel(clicks: DataFrame) -> DataFrame:
+    """Per channel: clicks, installs, and how many seconds after the click installs follow.
+
+    ``p10``, ``p50`` and ``p90`` are delays that occur: the least one that so many percent of
+    the channel's delays of 0 or more do not exceed. Installs without both times count as
+    untimed. Only counts per channel and second of delay are sorted.
+    """
+    install = F.coalesce(F.col("is_attributed") == 1, F.lit(False))
+    delay = F.when(install, epoch_seconds("attributed_time") - epoch_seconds("click_time"))
+    counts = clicks.select("channel", install.alias("install"), delay.alias("delay")).groupBy("channel", "delay").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("install").alias("n_installs")
+    )
+    valid = F.when(F.col("delay") >= 0, F.col("n"))
+    channel = Window.partitionBy("channel")
+    ranked = counts.withColumns({
+        "upto": F.sum(valid).over(channel.orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)),
+        "total": F.sum(valid).over(channel),
+    })
+
+    def least(percent: int) -> Column:
+        reached = (F.col("delay") >= 0) & (F.col("upto") * 100 >= F.col("total") * percent)
+        return F.min(F.when(reached, F.col("delay"))).alias(f"p{percent}")
+
+    def installs(where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col("n_installs"))), F.lit(0))
+
+    return ranked.groupBy("channel").agg(
+        F.sum("n").alias("clicks"),
+        F.sum("n_installs").alias("installs"),
+        installs(F.col("delay").isNull()).alias("untimed_installs"),
+        installs(F.col("delay") < 0).alias("negative_delays"),
+        least(10), least(50), least(90),
     )

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.operators.click_windows import add_window_stats, with_epoch_seconds
+from clickscope.operators.click_windows import add_pair_stats, add_source_stats, with_epoch_seconds
 from clickscope.operators.features import click_feature_table, forecast_feature_table
 from clickscope.schema import FEATURE_SCHEMA
 from clickscope.session import new_work_dir
 from clickscope.sources.tables import read_click_log
 
 
-def _stats(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return add_window_stats(with_epoch_seconds(read_click_log(spark, tables_dir)), **kw)
+def _timed_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return with_epoch_seconds(read_click_log(spark, tables_dir))
 
 
 def click_epoch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,38 +27,38 @@ def click_epoch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_click_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per click: timed clicks of its (ip, app) so far, itself included."""
-    return _stats(spark, tables_dir).select(
+    return add_pair_stats(_timed_clicks(spark, tables_dir)).select(
         "click_id", "ip", "app", "utc_click_time", "running_click_count"
     )
 
 
 def running_attributed_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per click: attributed clicks of its (ip, app) so far, itself included."""
-    return _stats(spark, tables_dir).select(
+    return add_pair_stats(_timed_clicks(spark, tables_dir)).select(
         "click_id", "ip", "app", "utc_click_time", "running_attributed_sum"
     )
 
 
 def running_attribution_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per click: running attribution rate of its (ip, app), own label included."""
-    return _stats(spark, tables_dir).select(
+    return add_pair_stats(_timed_clicks(spark, tables_dir)).select(
         "click_id", "ip", "app", "utc_click_time", "avg_valid_click_count"
     )
 
 
 def previous_click_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per click: time of the same ip's previous click in any app."""
-    return _stats(spark, tables_dir).select("click_id", "ip", "utc_click_time", "prev_click_time")
+    return add_source_stats(_timed_clicks(spark, tables_dir)).select("click_id", "ip", "utc_click_time", "prev_click_time")
 
 
 def click_time_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per click: seconds since the same ip's previous click, 0 when there is none."""
-    return _stats(spark, tables_dir).select("click_id", "ip", "utc_click_time", "click_time_delta")
+    return add_source_stats(_timed_clicks(spark, tables_dir)).select("click_id", "ip", "utc_click_time", "click_time_delta")
 
 
 def forward_click_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per click: the ip's other clicks from that second through the next 600 s."""
-    return _stats(spark, tables_dir, lower=0, upper=600).select(
+    return add_source_stats(_timed_clicks(spark, tables_dir), lower=0, upper=600).select(
         "click_id", "ip", "utc_click_time",
         F.col("range_click_count").alias("count_click_in_ten_mins"),
     )
@@ -66,7 +66,7 @@ def forward_click_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backward_click_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per click: the ip's other clicks in the 600 s up to and including its second."""
-    return _stats(spark, tables_dir, lower=-600, upper=0).select(
+    return add_source_stats(_timed_clicks(spark, tables_dir), lower=-600, upper=0).select(
         "click_id", "ip", "utc_click_time",
         F.col("range_click_count").alias("count_click_last_ten_mins"),
     )
@@ -74,7 +74,7 @@ def backward_click_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_excluding_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per click: attribution rate of its (ip, app) over earlier clicks only."""
-    return _stats(spark, tables_dir).select("click_id", "ip", "app", "utc_click_time", "prior_rate")
+    return add_pair_stats(_timed_clicks(spark, tables_dir)).select("click_id", "ip", "app", "utc_click_time", "prior_rate")
 
 
 def forecast_click_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,3 +101,8 @@ def click_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "click_features")
     write_feature_table(click_feature_frame(spark, tables_dir), out)
     return spark.read.schema(FEATURE_SCHEMA).parquet(out)
+
+
+def hot_source_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature table of a click log in which one source holds a third of all rows."""
+    return click_feature_table(read_click_log(spark, tables_dir, "hot_click_log"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickscope.operators.features import click_feature_table
+from clickscope.operators.profiles import dedup_clicks
 from clickscope.plans.features import click_feature_frame
 from clickscope.schema import FEATURE_SCHEMA
 from clickscope.session import materialize, new_work_dir
@@ -61,11 +62,39 @@ def infer_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_click_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed CSV clicks to a CSV folder of features (written, then read back)."""
+    return features_through_csv(read_csv_lines(spark, tables_dir))
+
+
+def features_through_csv(lines: DataFrame) -> DataFrame:
+    """Features of landed lines, written as a new folder of CSV files and read back."""
+    spark = lines.sparkSession
     out = new_work_dir(spark, "csv_click_features")
-    write_csv(landed_click_features(read_csv_lines(spark, tables_dir), materialize_clicks=True), out)
+    write_csv(landed_click_features(lines, materialize_clicks=True), out)
     return read_csv(spark, out, schema=_schema(spark, LANDED_FEATURE_SCHEMA))
 
 
+def landed_click_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partners' landed clicks, each once: resent files and repeated lines add nothing."""
+    lines = read_csv_lines(spark, tables_dir, "partner_csv_lines")
+    return materialize(L.distinct_clicks(L.classify_lines(lines)), "landed_click_dedup")
+
+
+def landed_clicks_into_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features over the click log and the partners' landed clicks together.
+
+    A landed click whose id is in the log adds nothing, so landing files again changes
+    nothing either. Landed clicks without an id are kept apart from the join by id, where
+    they would all meet in one task.
+    """
+    logged = dedup_clicks(read_click_log(spark, tables_dir)).drop("received_at")
+    landed = landed_click_dedup(spark, tables_dir)
+    new = landed.where("click_id is not null").join(logged.select("click_id"), "click_id", "left_anti")
+    clicks = materialize(
+        landed.where("click_id is null").unionByName(new).unionByName(logged, allowMissingColumns=True), "all_clicks")
+    features = click_feature_table(clicks, order_cols=LANDED_ORDER, keep=("file_name", "line_no"))
+    return materialize(features.select(*_schema(spark, LANDED_FEATURE_SCHEMA).names), "all_click_features")
+
+
 def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 

@@ -21,7 +21,7 @@ from clickscope.operators.click_windows import add_window_stats, with_epoch_seco
 from clickscope.operators.features import click_feature_table
 from clickscope.operators.ranking import global_rank
 from clickscope.plans.features import click_feature_frame
-from clickscope.plans.ingest import landed_click_features
+from clickscope.plans.ingest import features_through_csv, landed_click_features
 from clickscope.schema import FEATURE_SLOTS, LABEL
 from clickscope.session import materialize, new_work_dir
 from clickscope.sources.exports import json_rows, write_json_lines
@@ -45,9 +45,9 @@ class TrainingRun:
 
 
 def split_rows(kept: DataFrame, settings: M.TreeSettings) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows by click id, or by the other columns where a row has none."""
-    others = F.xxhash64(*[c for c in kept.columns if c != "click_id"])
-    key = F.coalesce(F.col("click_id"), others)
+    """Training and test rows by click id, or by the click's codes and time where a row has none."""
+    codes = F.concat_ws(",", "ip", "app", "device", "os", "channel", "utc_click_time")
+    key = F.coalesce(F.col("click_id").cast("string"), codes)
     bucket = M.keyed_bucket(key, settings.split_seed)
     return kept.where(bucket < settings.train_share), kept.where(bucket >= settings.train_share)
 
@@ -131,6 +131,13 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.evaluation(run.model, run.train, run.test)
 
 
+def train_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partners' CSV click files to a feature folder, and that to a saved tree and its error."""
+    features = features_through_csv(read_csv_lines(spark, tables_dir, "partner_csv_lines"))
+    run = train_model(features, new_work_dir(spark, "model"))
+    return M.evaluation(run.model, run.train, run.test)
+
+
 def fit_and_score_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on every usable click and score those clicks (in-sample), exported as JSON."""
     return _scored_all(spark, tables_dir, export=True)

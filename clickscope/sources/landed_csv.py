@@ -24,6 +24,7 @@ file's header are null. Empty lines are neither clicks nor bad lines.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -145,15 +146,29 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_clicks(classified: DataFrame) -> DataFrame:
-    """Valid lines as typed click rows (``file_name``, ``line_no`` and the click fields)."""
+def typed_clicks(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid lines as typed click rows (``file_name``, ``line_no``, the click fields and ``keep``)."""
     cols = [F.col("file_name"), F.col("line_no")]
     for name in INTEGER_FIELDS:
         cols.append(F.col(f"f_{name}").cast("long").alias(name))
     for name in TIME_FIELDS:
         cols.append(parse_utc_time(F.col(f"f_{name}")).alias(name))
     cols.append(F.col("f_is_attributed").cast("int").alias("is_attributed"))
-    return classified.where(F.col("kind") == "valid").select(*cols)
+    return classified.where(F.col("kind") == "valid").select(*cols, *keep)
+
+
+def distinct_clicks(classified: DataFrame) -> DataFrame:
+    """Valid lines as typed click rows, each click once however often it was delivered.
+
+    Rows with the same ``click_id`` are one click. Rows without one are the same click if
+    their lines and their files' headers are equal in text. The first by file name and
+    line number stays.
+    """
+    clicks = typed_clicks(classified, keep=("header", "line"))
+    fields = [c for c in clicks.columns if c not in ("header", "line")]
+    no_id = F.col("click_id").isNull()
+    same = [F.col("click_id").alias("id"), F.when(no_id, F.col("header")).alias("h"), F.when(no_id, F.col("line")).alias("l")]
+    return clicks.groupBy(*same).agg(F.min(F.struct(*fields)).alias("first")).select("first.*")
 
 
 def bad_lines(classified: DataFrame) -> DataFrame:

@@ -42,9 +42,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str) -
         return None
 
 
-def read_click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_click_log(spark: SparkSession, tables_dir: str, name: str = "click_log") -> DataFrame:
     """The logged clicks, one row per logged row (replays included)."""
-    return read_parquet(spark, table_path(tables_dir, "click_log"), CLICK_LOG_SCHEMA)
+    return read_parquet(spark, table_path(tables_dir, name), CLICK_LOG_SCHEMA)
 
 
 def read_attribution_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,9 +54,9 @@ def read_attribution_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def read_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_csv_lines(spark: SparkSession, tables_dir: str, name: str = "click_csv_lines") -> DataFrame:
     """Raw lines of landed CSV click files: file_name, line_no, line."""
-    return read_parquet(spark, table_path(tables_dir, "click_csv_lines"), CSV_LINES_SCHEMA)
+    return read_parquet(spark, table_path(tables_dir, name), CSV_LINES_SCHEMA)
 
 
 def read_tree_settings(spark: SparkSession, tables_dir: str) -> DataFrame:

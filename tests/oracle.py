@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-TABLES = ["click_log", "click_csv_lines", "attribution_updates", "tree_settings"]
+TABLES = ["click_log", "hot_click_log", "click_csv_lines", "attribution_updates", "tree_settings"]
 
 
 def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:

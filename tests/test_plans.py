@@ -35,14 +35,17 @@ def test_feature_plan_exchanges(spark, small_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = features.click_feature_frame(spark, small_dir)._jdf.queryExecution().executedPlan().treeString()
+        plan = features.click_feature_frame(spark, small_dir)._jdf.queryExecution()
+        text = spark._jvm.PythonSQLUtils.explainString(plan, "formatted")
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # The row table is exchanged once (by cell); the narrow cell table is exchanged
-    # by cell (after partial aggregation), by ip for its windows, and back by cell.
-    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(exchanges) == 4
+    # Whole rows are exchanged twice, each time by a key that a long history cannot fill:
+    # a minute of an (ip, app), and a second of an ip. All other exchanges are of counts.
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\nArguments: (.*?)\n", text)
+    keys = [by for columns, by in exchanges if "received_at" in columns]
+    assert len(keys) == 2 and len(exchanges) == 10
+    assert sum("_slice" in by for by in keys) == 1 and sum("_t#" in by for by in keys) == 1
 
 
 def test_day_filter_reaches_the_scan(spark, small_dir):

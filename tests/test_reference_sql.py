@@ -23,6 +23,8 @@ QUERIES = {
     "forward_click_count": features.forward_click_count,
     "backward_click_count": features.backward_click_count,
     "rate_excluding_current": features.rate_excluding_current,
+    "hot_source_features": features.hot_source_features,
+    "install_delay_by_channel": updates.install_delay_by_channel,
     "forecast_click_features": features.forecast_click_features,
     "dedup_clicks": profiles.dedup_clicks,
     "ip_click_summary": profiles.ip_click_summary,

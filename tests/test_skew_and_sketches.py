@@ -105,9 +105,9 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert [(r.g, r.k) for r in in_order] == sorted(((r.g, r.k) for r in ranked), key=lambda x: (-x[0], x[1]))
 
 
-def test_bursts_split_into_sub_cells_match_plain_windows(spark):
+def test_histories_cut_within_bursts_match_plain_windows(spark):
     # Made-up bursts: 4000 clicks of a few sources within 40 seconds, with replays
-    # (repeated click ids), null times and null labels; sub-cells of 4 ids each.
+    # (repeated click ids), null times and null labels; cut every 4 and 7 seconds.
     base = spark.range(0, 4000).select(
         (F.col("id") % 3700).alias("click_id"),
         (F.col("id") % 3).cast("long").alias("ip"),
@@ -119,7 +119,7 @@ def test_bursts_split_into_sub_cells_match_plain_windows(spark):
     clicks = base.select("click_id").distinct().join(
         base.dropDuplicates(["click_id"]), "click_id"
     ).unionByName(base.where(F.col("click_id") < 300).dropDuplicates(["click_id"]))
-    got = add_window_stats(clicks, sub_cell_ids=4).select(
+    got = add_window_stats(clicks, slice_seconds=4, block_seconds=7).select(
         "click_id", "running_click_count", "running_attributed_sum", "prior_rate",
         "prev_click_time", "range_click_count",
     )
