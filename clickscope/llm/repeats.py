@@ -244,18 +244,17 @@ def _compare(length: int, crowd: int):
     return joined(rows)
 
 
-def kinds_of_surroundings(found: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def kinds_of_surroundings(found: DataFrame, counted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split places with a ``key``, a digest ``around`` them, ``doc`` and ``at``.
 
-    The first table has all places whose surroundings occur again, with the first such
+    ``counted`` has their number of ``copies`` and first ``holder`` by key and digest. The
+    first table returned has all places whose surroundings occur again, with the first such
     place as ``holder``. The second has one place for each kind of surroundings under a
-    key that has several kinds. Equal surroundings are counted before the shuffle and
-    joined back, so a passage that is everywhere does not end up in one task.
+    key that has several kinds. Counts are joined back to the places, so a passage that is
+    everywhere does not end up in one task.
     """
     kinds = materialize(
-        found.groupBy(key, "around")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "at")).alias("holder"))
-        .selectExpr("*", f"min(around) OVER (PARTITION BY {key}) <> max(around) OVER (PARTITION BY {key}) AS varied")
+        counted.selectExpr("*", f"min(around) OVER (PARTITION BY {key}) <> max(around) OVER (PARTITION BY {key}) AS varied")
         .where("copies > 1 OR varied"), "kinds")
     again = found.join(kinds.where("copies > 1").select(key, "around", "holder"), [key, "around"])
     return again, kinds.where("varied").select(key, "holder.*")
@@ -276,7 +275,10 @@ def repeated_stretches(
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("binary").alias("text")).where(
         F.octet_length("text") >= length)
     found = texts.mapInArrow(_find_anchors(length), f"hash long, around long, doc {kind}, at long")
-    settled, opened = kinds_of_surroundings(materialize(found, "anchors"), "hash")
+    found = materialize(found, "anchors")
+    counted = found.groupBy("hash", "around").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "at")).alias("holder"))
+    settled, opened = kinds_of_surroundings(found, counted, "hash")
     settled = settled.select(
         "doc", F.greatest(F.lit(0), F.col("at") - before).alias("first"), (F.col("at") + length).alias("last"))
     opened = opened.groupBy(F.col("doc").alias("open_doc")).agg(F.collect_list(F.struct("hash", "at")).alias("anchors"))
