@@ -16,10 +16,12 @@ from clickscope.sources.tables import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents of which one known language makes up at least half."""
+    """Keep documents in known languages, mixed ones too; without any labels, all that have letters."""
     model = language_id.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     found = language_id.identify_languages(docs, model)
-    return exact_dedup.without(docs, found.where("score < 0.5"))
+    return exact_dedup.without(docs, found.where(F.col("lang_pred") == language_id.UNKNOWN))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

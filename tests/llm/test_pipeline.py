@@ -4,6 +4,7 @@ import random
 
 import corpus_pipeline
 from tests.llm.documents import documents, prose
+from tests.llm.test_languages import SOUNDS, text
 
 
 def test_stages(spark, scratch):
@@ -24,3 +25,13 @@ def test_stages(spark, scratch):
     assert gone[0] == {53, 54} and gone[1] == {50} and gone[2] <= {51} and gone[3] == {52}
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, scratch)
     assert mixed.where("taken > 0 AND taken <= 3 * size").count() == mixed.count() > 0
+
+
+def test_mixed_and_unlabelled_documents_stay(spark, scratch):
+    rng = random.Random(8)
+    rows = [(i, text(rng, lang, 80), lang) for i, lang in enumerate(list(SOUNDS) * 30)]
+    rows += [(100, ". ".join(text(rng, lang, n) for lang, n in (("aa", 400), ("bb", 300), ("cc", 300))), None), (101, "1 + 2", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for known in (docs, docs.selectExpr("doc_id", "text", "CAST(null AS string) AS lang")):
+        kept = corpus_pipeline.identify_language(spark, known, scratch)
+        assert {r["doc_id"] for r in kept.collect()} == {*range(90), 100}
