@@ -42,7 +42,8 @@ def unescape(text: str) -> str:
 
 
 @functools.lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def byte_pair_encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The encoding of a vocabulary of ranks."""
     pairs = (line.split() for line in ranks.splitlines())
     return tiktoken.Encoding("chat", pat_str=_SPLIT, special_tokens={},
                              mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
@@ -52,7 +53,7 @@ class ChatFormat:
     """Encodes and decodes turns with a byte-pair vocabulary and ids reserved above it."""
 
     def __init__(self, ranks: bytes):
-        self.encoding = _encoding(ranks)
+        self.encoding = byte_pair_encoding(ranks)
         first = self.encoding.n_vocab
         self.ids = {mark: first + i for i, mark in enumerate(_CONTROLS)}
         self.marks = {i: mark for mark, i in self.ids.items()}

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import decontamination, exact_dedup, language_id, licenses, mixing, passages, repeats, simhash
+from clickscope.llm import (
+    collocations, decontamination, exact_dedup, language_id, licenses, mixing, packing, passages, repeats, simhash,
+)
 from clickscope.sources.tables import table_path
 
 
@@ -64,3 +66,15 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of documents that share a passage of fifty words or nearly so."""
     return passages.near_duplicate_passages(_table(spark, tables_dir, "documents"), least_words=50, similarity=0.8)
+
+
+def collocations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words keep together most."""
+    return collocations.phrase_collocations(
+        _table(spark, tables_dir, "documents"), group_col="lang", longest=3, least_count=10, top=2_000)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document stands in sequences of 2,048 tokens."""
+    pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), longest=2_048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
