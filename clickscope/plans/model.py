@@ -362,7 +362,7 @@ def time_split_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = materialize(
         click_feature_table(read_click_log(spark, tables_dir)), "features"
     )
-    cutoff_seconds = _utc_seconds(TIME_SPLIT_CUTOFF)
+    cutoff_seconds = utc_seconds(TIME_SPLIT_CUTOFF)
     run = train_model(
         features, new_work_dir(spark, "model"), train_filter=F.col("utc_click_time") < cutoff_seconds
     )
@@ -373,7 +373,7 @@ def time_split_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _utc_seconds(text: str) -> int:
+def utc_seconds(text: str) -> int:
     import datetime as dt
 
     t = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
@@ -431,7 +431,7 @@ def forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
         ),
         "forecast_features",
     )
-    cutoff_seconds = _utc_seconds(TIME_SPLIT_CUTOFF)
+    cutoff_seconds = utc_seconds(TIME_SPLIT_CUTOFF)
     run = train_model(
         features, new_work_dir(spark, "model"), train_filter=F.col("utc_click_time") < cutoff_seconds
     )
