@@ -97,17 +97,18 @@ def learn_languages(
 ) -> LanguageModel:
     """Learn from rows with a text and a language.
 
-    About ``rows_per_language`` rows of each language are used, picked by a hash of the
-    text, so the model's cost does not grow with the table. The model itself holds 65,536
-    numbers per language. Without usable rows it knows no language.
+    About ``rows_per_language`` different texts of each language are used, picked by a hash,
+    so the model's cost does not grow with the table. Copies of a text count once: however
+    many there are, no language is lost. The model itself holds 65,536 numbers per language.
+    Without usable rows it knows no language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not counts:
         return LanguageModel([], np.zeros((_BUCKETS, 0), np.float32))
     pick = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.element_at(
-        F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1, rows_per_language / n) * (1 << 30)))]),
+        F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1, rows_per_language / max(1, n)) * (1 << 30)))]),
         F.col("lang"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,7 +122,7 @@ def learn_languages(
             seen = np.flatnonzero(table)
             yield pd.DataFrame({"lang": lang, "gram": seen, "n": table[seen]})
 
-    grams = rows.where(pick).mapInPandas(count, "lang string, gram long, n long")
+    grams = rows.where(pick).dropDuplicates(["text", "lang"]).mapInPandas(count, "lang string, gram long, n long")
     grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(grams["lang"].unique())
     table = np.full((_BUCKETS, len(languages)), smoothing)
@@ -140,7 +141,8 @@ def identify_languages(
 
     ``shares`` maps each language found to its part of the text, ``lang_pred`` is the
     largest and ``score`` its share. Null texts and texts without letters give ``und``
-    with score 0, as does a model without languages. ``penalty`` is the log likelihood,
+    with score 0, as does a model without languages. Repeated rows each get a row, and an
+    empty table gives an empty result. ``penalty`` is the log likelihood,
     per logarithm of the text's units, that one more language must gain.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed table per language

@@ -80,27 +80,38 @@ def _permuted(index: np.ndarray, n: int, key: np.ndarray) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def mix_slots(spark, blocks: list[int], quotas: list[int], shard_slots: int, seed: int) -> DataFrame:
-    """The mix as ``shard, slot, source_no, block``, generated shard by shard."""
-    n, quota = np.array(blocks, np.int64), np.array(quotas, np.int64)
+def mix_slots(spark, sizes: list[int], words: list[int], block_words: int, shard_slots: int, seed: int) -> DataFrame:
+    """The mix as ``shard, slot, source_no, block, words``, generated shard by shard.
+
+    Source ``i`` has ``sizes[i]`` words and gives ``words[i]``. Its short last block ends each
+    pass over its blocks, and its very last slot is cut to the words still missing.
+    """
+    size, wanted = np.array(sizes, np.int64), np.array(words, np.int64)
+    whole, blocks = size // block_words, -(-size // block_words)
+    passes, rest = np.divmod(wanted, np.maximum(size, 1))
+    quota = passes * blocks + -(-rest // block_words)
+    # Words in the last slot; the others take their whole block.
+    last = np.where(rest > 0, (rest - 1) % block_words + 1, block_words)
     shards = -(-int(quota.sum()) // shard_slots)
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shard in (int(i) for batch in batches for i in batch["id"]):
             before, counts = _shard(quota, shard, shard_slots, seed)
-            source = np.repeat(np.arange(len(n)), counts)
+            source = np.repeat(np.arange(len(size)), counts)
             turn = np.concatenate([np.arange(b, b + c) for b, c in zip(before, counts)])
-            block = np.empty(len(turn), np.int64)
+            block = turn % np.maximum(blocks, 1)[source]
             for s in np.flatnonzero(counts):
-                own = source == s
-                key = (turn[own] // n[s]).astype(np.uint64) * np.uint64(1_000_003) + np.uint64(s * 7919 + seed)
-                block[own] = _permuted(turn[own] % n[s], int(n[s]), key)
+                own = (source == s) & (block < whole[s])
+                if own.any():
+                    key = (turn[own] // blocks[s]).astype(np.uint64) * np.uint64(1_000_003) + np.uint64(s * 7919 + seed)
+                    block[own] = _permuted(block[own], int(whole[s]), key)
             order = np.random.default_rng([seed, shard]).permutation(len(source))
-            yield pd.DataFrame({"shard": shard, "slot": np.arange(len(order)),
-                                "source_no": source[order], "block": block[order]})
+            words = np.where(turn == quota[source] - 1, last[source], block_words)
+            yield pd.DataFrame({"shard": shard, "slot": np.arange(len(order)), "source_no": source[order],
+                                "block": block[order], "words": words[order]})
 
     return spark.range(0, shards, 1, max(1, min(shards, 10_000))).mapInPandas(
-        fill, "shard long, slot long, source_no long, block long")
+        fill, "shard long, slot long, source_no long, block long, words long")
 
 
 def mix_sources(
@@ -117,14 +128,15 @@ def mix_sources(
     """Mix ``docs``: returns ``(documents, slots, pieces)``.
 
     ``documents`` has one row per input row: ``doc_id, source, size, source_size, target,
-    taken``. ``slots`` is the mix in order: ``shard, slot, source_no, block``. ``pieces``
-    says which words of which documents fill a block: ``source_no, block, doc_id, first,
-    words``.
+    taken``. ``slots`` is the mix in order: ``shard, slot, source_no, block, words``, where
+    ``words`` says how many of the block's first words the slot takes. ``pieces`` says which
+    words of which documents fill a block: ``source_no, block, offset, doc_id, first, words``.
+    A source gives its target, rounded to whole words.
 
     Sources weigh in turn by ``weights`` in the order of their names, a null source last,
     and share the words of all documents; see ``source_targets`` for the limit. A null
-    text has no words, and an empty table gives empty results. The same rows give the same
-    mix, however they are partitioned. The list of sources must fit the driver.
+    text has no words, and an empty table gives empty results. Rows that repeat an id are
+    taken each on its own. The same rows give the same mix, however they are partitioned. The list of sources must fit the driver.
     """
     spark = docs.sparkSession
 
@@ -134,13 +146,11 @@ def mix_sources(
 
     sized = materialize(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-        n_words(F.col(text_col).cast("binary")).alias("size")), "sizes")
+        n_words(F.col(text_col).cast("binary")).alias("size"), F.monotonically_increasing_id().alias("row")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("n"), F.count(F.lit(1)).alias("rows")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["n"] for r in totals]
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], most)
-    blocks = [-(-s // block_words) for s in sizes]
-    quotas = [min(int(most * b), round(t / s * b)) if s else 0 for s, t, b in zip(sizes, targets, blocks)]
     catalogue = spark.createDataFrame(
         [(i, r["source"], s, float(t)) for i, (r, s, t) in enumerate(zip(totals, sizes, targets))],
         "source_no long, name string, source_size long, target double")
@@ -152,25 +162,24 @@ def mix_sources(
     part_sums = dealt.groupBy("source_no", "part").agg(F.sum("size").alias("part_size"))
     before = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_sums.select("source_no", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("source_no", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source_no", "part").orderBy("doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
     placed = dealt.withColumn("upto", F.sum("size").over(within)).join(offsets, ["source_no", "part"]).select(
-        "source_no", "doc_id", "size", (F.col("offset") + F.col("upto") - F.col("size")).alias("start"))
+        "source_no", "doc_id", "row", "size", (F.col("offset") + F.col("upto") - F.col("size")).alias("start"))
     end = F.col("start") + F.col("size")
     first = F.greatest("start", F.col("block") * block_words)
     pieces = (
         placed.where("size > 0")
         .withColumn("block", F.explode(F.sequence(
             F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))))
-        .select("source_no", "block", "doc_id", (first - F.col("start")).alias("first"),
+        .select("source_no", "block", (first - F.col("block") * block_words).alias("offset"), "doc_id", "row",
+                (first - F.col("start")).alias("first"),
                 (F.least(end, (F.col("block") + 1) * block_words) - first).alias("words"))
     )
-    slots = mix_slots(spark, blocks, quotas, shard_slots, seed)
-    uses = slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses"))
-    taken = (pieces.join(uses, ["source_no", "block"]).groupBy("source_no", F.col("doc_id").alias("id"))
-             .agg(F.sum(F.col("words") * F.col("uses")).alias("taken")))
-    documents = numbered.join(
-        taken.withColumnRenamed("source_no", "no"),
-        F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("source_no") == F.col("no")), "left",
-    ).select("doc_id", "source", "size", "source_size", "target",
-             F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
-    return documents, slots, pieces
+    slots = mix_slots(spark, sizes, [round(t) for t in targets], block_words, shard_slots, seed)
+    uses = slots.groupBy("source_no", "block", F.col("words").alias("upto")).agg(F.count(F.lit(1)).alias("uses"))
+    used = F.greatest(F.least("words", F.col("upto") - F.col("offset")), F.lit(0)) * F.col("uses")
+    # Both tables grow with the corpus, so neither may be broadcast.
+    taken = pieces.join(uses.hint("merge"), ["source_no", "block"]).groupBy("row").agg(F.sum(used).alias("taken"))
+    documents = numbered.join(taken.hint("merge"), "row", "left").select(
+        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return documents, slots, pieces.drop("row")

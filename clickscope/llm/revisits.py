@@ -50,7 +50,8 @@ def resolve_revisits(records: DataFrame, block_seconds: int = 86_400) -> DataFra
     earlier response exists, or ``validators_differ``; only resolved rows get a response and
     a body, the others keep their own headers. A response fetched in the same microsecond
     is not earlier; of responses at equal times the greatest id counts. Records without a
-    URL or time match nothing.
+    URL or time match nothing. Records that repeat an id are copies of one record; revisits
+    without an id are kept, and match nothing. An empty table gives an empty result.
 
     Only ids, times and validators are sorted, in blocks of time per URL with the latest
     response carried over from earlier blocks, so a URL fetched very often is spread out.
@@ -76,10 +77,15 @@ def resolve_revisits(records: DataFrame, block_seconds: int = 86_400) -> DataFra
             F.when(F.col("found").isNull(), "no_response")
             .when(_agree(F.col("validators"), F.col("found.validators")), "resolved")
             .otherwise("validators_differ").alias("outcome"))
+        .where("revisit_id IS NOT NULL").dropDuplicates(["revisit_id"])
     )
     revisits = records.where("record_type = 'revisit'").select("record_id", "url", "fetched_at", headers.alias("own_headers"))
+    revisits = revisits.where("record_id IS NOT NULL").dropDuplicates(["record_id"]).unionByName(
+        revisits.where("record_id IS NULL"))
+    # Bodies are dealt out once, for the removal of copies and for the join.
     stored = records.where("record_type = 'response'").select(
-        F.col("record_id").alias("response_id"), headers.alias("stored_headers"), "body")
+        F.col("record_id").alias("response_id"), headers.alias("stored_headers"), "body",
+    ).repartition("response_id").dropDuplicates(["response_id"])
     wanted = revisits.join(matched, revisits["record_id"] == matched["revisit_id"], "left").withColumn(
         "wanted_id", F.when(F.col("outcome") == "resolved", F.col("found_id")))
     updates = F.map_filter("own_headers", lambda k, _: ~k.isin(_FIXED))

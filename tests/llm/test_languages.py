@@ -46,6 +46,18 @@ def test_mixtures_have_the_right_shares(spark, model):
     assert row["lang_pred"] == "aa" and row["score"] == pytest.approx(part, abs=0.05)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_a_language_of_few_texts_with_many_copies_is_learned(spark, seed):
+    rng = random.Random(seed)
+    few = spark.createDataFrame([(text(rng, "cc", 40), "cc") for _ in range(10)], "text string, lang string")
+    many = spark.createDataFrame([(text(rng, "aa", 40), "aa") for _ in range(300)], "text string, lang string")
+    copies = few.crossJoin(spark.range(4_000)).drop("id")
+    model = learn_languages(copies.unionByName(many), rows_per_language=50)
+    assert model.languages == ["aa", "cc"]
+    rows = [(i, text(rng, lang, 60)) for i, lang in enumerate(["aa", "cc"] * 5)]
+    assert [r["lang_pred"] for r in identify_languages(documents(spark, rows), model).orderBy("doc_id").collect()] == ["aa", "cc"] * 5
+
+
 def test_without_labels_nothing_is_known(spark):
     model = learn_languages(spark.createDataFrame([("x", None)], "text string, lang string"))
     assert identify_languages(documents(spark, [(1, "abc")]), model).first()["lang_pred"] == "und"

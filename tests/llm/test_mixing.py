@@ -34,11 +34,11 @@ def test_mix(spark, rows):
         (i, len((t or "").split()), s) for i, t, s in rows)
     taken, target, size = defaultdict(int), {}, {}
     for r in got:
-        assert r["taken"] <= 3 * r["size"] or r["doc_id"] == 704
-        taken[r["source"]] += r["taken"] if r["doc_id"] != 704 else 0
+        assert r["taken"] <= 3 * r["size"]
+        taken[r["source"]] += r["taken"]
         target[r["source"]], size[r["source"]] = r["target"], r["source_size"]
     assert sum(target.values()) == pytest.approx(sum(size.values()))
-    assert all(abs(taken[s] - target[s]) <= 64 + 0.02 * target[s] for s in target)
+    assert all(abs(taken[s] - target[s]) <= 0.5 for s in target)
     # every shard is full, and every block is filled by pieces of its source
     shards = Counter(r["shard"] for r in slots.collect())
     assert all(n == 100 for s, n in shards.items() if s != max(shards))
@@ -51,5 +51,16 @@ def test_mix(spark, rows):
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, got))
 
 
+@pytest.mark.parametrize("size", [10, 100, 128])
+def test_small_sources_reach_their_targets(spark, size):
+    rows = [(i, "one two three four five " * (size // 5) + "six " * (size % 5), source) for i, source in enumerate("abc")]
+    found, slots, pieces = mix_sources(documents(spark, rows))
+    assert {r["source"]: r["taken"] for r in found.collect()} == {"a": size // 2, "b": size, "c": 3 * size // 2}
+    # the mix itself holds as many words
+    words = pieces.withColumnRenamed("words", "n").join(slots, ["source_no", "block"]).selectExpr(
+        "sum(greatest(0, least(n, words - offset)))").first()[0]
+    assert words == 3 * size
+
+
 def test_empty_table(spark):
     assert all(df.count() == 0 for df in mix_sources(documents(spark, [])))
