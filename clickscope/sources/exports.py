@@ -37,8 +37,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """Read a folder of CSV files with a header, by declared schema or by inference.
 
     With a schema, columns are bound by name from the files' common header: their order
-    does not matter, missing ones are null and others are left out. Zone-less times are
-    read as UTC whatever the session zone.
+    does not matter, missing ones are null and others are left out. Reading fails if a
+    file's header differs from the others'. Zone-less times are read as UTC whatever the
+    session zone.
     """
     reader = (
         spark.read.option("header", True)
@@ -49,7 +50,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         return reader.option("inferSchema", True).csv(path)
     header = spark.read.option("header", True).csv(path).columns
     in_file = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in header])
-    return reader.schema(in_file).csv(path).select(
+    return reader.schema(in_file).option("enforceSchema", False).csv(path).select(
         *[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 

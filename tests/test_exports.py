@@ -22,6 +22,19 @@ def test_feature_csv_round_trip_keeps_values_and_nulls(spark, scratch):
         assert f.readline().strip() == ",".join(FEATURE_SCHEMA.fieldNames())
 
 
+def test_files_with_other_headers_are_refused(spark, scratch):
+    # Made-up folders: columns in another order than the schema's, then in two orders.
+    for name, header, row in [("a", "app,ip", "3,30"), ("b", "app,ip", "4,40"), ("c", "ip,app", "50,5")]:
+        with open(os.path.join(scratch, f"{name}.csv"), "w") as f:
+            f.write(f"{header}\n{row}\n")
+    path = os.path.join(scratch, "[ab].csv")
+    found = read_csv(spark, path, schema=CLICK_LOG_SCHEMA)
+    assert sorted(map(tuple, found.select("ip", "app", "os").collect())) == [(30, 3, None), (40, 4, None)]
+    for columns in (["ip", "app"], ["ip"]):
+        with pytest.raises(Exception, match="CSV header does not conform"):
+            read_csv(spark, scratch, schema=CLICK_LOG_SCHEMA).select(columns).collect()
+
+
 def test_json_rows_leave_out_nulls_and_use_utc(spark, scratch):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
