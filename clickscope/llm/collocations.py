@@ -20,12 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickscope.llm.known_bits import known_bits, may_be_known
 from clickscope.llm.repeats import joined
 from clickscope.session import materialize
 
 _CHUNK = 1 << 20
 _VOCABULARY = 1 << 20
-_BITS = 26
 _LENGTHS = 16  # a place and a length share one number
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -103,11 +103,6 @@ class _Run:
         return value ^ value >> np.uint64(32)
 
 
-def _bit(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    slot = prints >> np.uint64(64 - _BITS)
-    return (slot >> np.uint64(6)).astype(np.int64), slot & np.uint64(63)
-
-
 def _count_phrases(lengths: list[int], known, bits: int):
     """Arrow task over ``doc, group, text``: fingerprints with their counts and one place each."""
 
@@ -117,11 +112,8 @@ def _count_phrases(lengths: list[int], known, bits: int):
         for length in lengths:
             at = run.phrases(length)
             if known is not None:
-                may = np.ones(len(at), bool)
-                for inner in (at, at + 1):
-                    slot, bit = _bit(run.fingerprints(inner, length - 1))
-                    may &= (known.value[slot] >> bit & np.uint64(1)).astype(bool)
-                at = at[may]
+                for first in (0, 1):
+                    at = at[may_be_known(known.value, run.fingerprints(at + first, length - 1))]
             if not len(at):
                 continue
             prints = run.fingerprints(at, length)
@@ -191,16 +183,6 @@ def _spelled(texts: DataFrame, places: DataFrame, bits: int) -> DataFrame:
         "group", "phrase", "copies", (F.col("at") % _LENGTHS).alias("length"))
 
 
-def _known_bits(frequent: DataFrame):
-    """A bit for each fingerprint that is frequent; others may share it."""
-    slot = F.shiftrightunsigned("print", 64 - _BITS)
-    words = frequent.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(print, {64 - _BITS}) & 63 AS INT))")).alias("bits")).toArrow()
-    table = np.zeros(1 << _BITS - 6, np.uint64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return frequent.sparkSession.sparkContext.broadcast(table)
-
-
 def frequent_phrases(
     docs: DataFrame, id_col: str, text_col: str, group_col: str, longest: int, least_count: int, bits: int = 64
 ) -> DataFrame:
@@ -231,7 +213,7 @@ def frequent_phrases(
                          .where(f"copies >= {least_count} OR length = {_TOTAL}"))
         found.append(_spelled(texts, frequent.where("check = other").drop("other", "shortest"), bits))
         if lengths[-1] < longest:
-            known = _known_bits(frequent)
+            known = known_bits(frequent, "print")
     phrases = found[0].select("group", "phrase", "copies", "length")
     for more in found[1:]:
         phrases = phrases.unionByName(more)
