@@ -36,8 +36,42 @@ NAMES = (
     Template("gpl", "general public license", "general public license"),
 )
 
-# Sentences from the notices that the licences ask to be included.
+# Without what varies between files: the work's name and the version.
+_GNU = ("free software you can redistribute it and or modify it under the terms of the gnu {name} as published by "
+        "the free software foundation either version")
+_NO_WARRANTY = ("is distributed in the hope that it will be useful but without any warranty without even the implied warranty of "
+                "merchantability or fitness for a particular purpose see the gnu {name} for more details")
+
+
+def _gnu(label: str, name: str) -> tuple[Template, Template]:
+    """The two sentences that the GNU licences ask for at the head of a file."""
+    return (Template(label, f"gnu {name} as published by", _GNU.format(name=name)),
+            Template(label, f"see the gnu {name} for more details", _NO_WARRANTY.format(name=name)))
+
+
+# Sentences from the notices that the licences ask to be included, and from their conditions.
 NOTICES = (
+    *_gnu("gpl", "general public license"),
+    *_gnu("lgpl", "lesser general public license"),
+    *_gnu("agpl", "affero general public license"),
+    Template("apache", "licensed under the apache license",
+             "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
+             "with the license you may obtain a copy of the license at"),
+    Template("apache", "distributed under the license is distributed on an as is basis",
+             "unless required by applicable law or agreed to in writing software distributed under the license is distributed "
+             "on an as is basis without warranties or conditions of any kind either express or implied"),
+    Template("mit", "the above copyright notice and this permission notice shall be included",
+             "the above copyright notice and this permission notice shall be included in all copies or substantial "
+             "portions of the software"),
+    Template("bsd", "redistributions of source code must retain the above copyright notice",
+             "redistributions of source code must retain the above copyright notice this list of conditions and the "
+             "following disclaimer"),
+    Template("bsd-3-clause", "contributors may be used to endorse or promote products",
+             "contributors may be used to endorse or promote products derived from this software without specific prior "
+             "written permission"),
+    Template("mpl", "mozilla public license v 2 0",
+             "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not "
+             "distributed with this file you can obtain one at"),
     Template("mit", "permission is hereby granted free of charge",
              "permission is hereby granted free of charge to any person obtaining a copy of this software "
              "and associated documentation files"),
@@ -117,7 +151,8 @@ def scan_licenses(
     ``n_base`` counts all places of a licence's name, and ``first_word`` and ``last_word``
     are the least and greatest of their word numbers (null without any). ``labels`` adds
     the notices of which ``least`` of the rare words stand in place; ``score`` is the
-    best such share, or 0.5 where only a name stands. Null and empty texts have no words.
+    best such share, or 0.5 where only a name stands. Null and empty texts have no words,
+    repeated rows get a row each, and an empty table gives an empty result.
     """
     index = RareWordIndex(_document_frequency(docs, text_col), least)
     names = set(NAMES)
