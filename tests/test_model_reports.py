@@ -63,4 +63,4 @@ def test_file_summary_and_column_types(spark, small_dir):
         assert r["empty_lines"] == own[1:].count("")
         assert r["valid_lines"] + r["bad_lines"] + r["empty_lines"] + 1 == r["lines"]
     types = ingest.infer_csv_schema(spark, small_dir).collect()
-    assert {(r["file_name"], r[1]) for r in types} == {(name, c) for name, own in files.items() for c in own[0].split(",")}
+    assert {(r["file_name"], r["column_name"]) for r in types} == {(name, c) for name, own in files.items() for c in own[0].split(",")}
