@@ -25,6 +25,7 @@ QUERIES = {
     "rate_excluding_current": features.rate_excluding_current,
     "hot_source_features": features.hot_source_features,
     "install_delay_by_channel": updates.install_delay_by_channel,
+    "last_click_credit": updates.last_click_credit,
     "forecast_click_features": features.forecast_click_features,
     "dedup_clicks": profiles.dedup_clicks,
     "ip_click_summary": profiles.ip_click_summary,
