@@ -43,14 +43,17 @@ def click_feature_table(
     return feats.select(*cols, *extra)
 
 
-def forecast_feature_table(clicks: DataFrame, lookback: int = 600) -> DataFrame:
+def forecast_feature_table(
+    clicks: DataFrame, lookback: int = 600, order_cols: Sequence[str] = ("click_id",), keep: Sequence[str] = ()
+) -> DataFrame:
     """Features that use only the past: prior rate, delta, and backward count.
 
     No column of a row depends on its own label or on clicks later than its second.
+    ``order_cols`` break ties in time; ``keep`` names further columns to keep.
     """
-    stats = add_window_stats(with_epoch_seconds(clicks), lower=-lookback, upper=0)
+    stats = add_window_stats(with_epoch_seconds(clicks), lower=-lookback, upper=0, order_cols=order_cols)
     return stats.select(
-        "click_id", "ip", "app", "device", "os", "channel", "is_attributed",
+        *keep, "click_id", "ip", "app", "device", "os", "channel", "is_attributed",
         "utc_click_time", "utc_attributed_time", "prior_rate", "click_time_delta",
         F.col("range_click_count").alias("count_click_last_ten_mins"),
     )

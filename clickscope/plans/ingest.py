@@ -79,8 +79,8 @@ def landed_click_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(L.distinct_clicks(L.classify_lines(lines)), "landed_click_dedup")
 
 
-def landed_clicks_into_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features over the click log and the partners' landed clicks together.
+def log_with_landed_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click log and the partners' landed clicks in one table, written once.
 
     A landed click whose id is in the log adds nothing, so landing files again changes
     nothing either. Landed clicks without an id are kept apart from the join by id, where
@@ -89,8 +89,13 @@ def landed_clicks_into_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     logged = dedup_clicks(read_click_log(spark, tables_dir)).drop("received_at")
     landed = landed_click_dedup(spark, tables_dir)
     new = landed.where("click_id is not null").join(logged.select("click_id"), "click_id", "left_anti")
-    clicks = materialize(
+    return materialize(
         landed.where("click_id is null").unionByName(new).unionByName(logged, allowMissingColumns=True), "all_clicks")
+
+
+def landed_clicks_into_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features over the click log and the partners' landed clicks together."""
+    clicks = log_with_landed_clicks(spark, tables_dir)
     features = click_feature_table(clicks, order_cols=LANDED_ORDER, keep=("file_name", "line_no"))
     return materialize(features.select(*_schema(spark, LANDED_FEATURE_SCHEMA).names), "all_click_features")
 

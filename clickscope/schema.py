@@ -70,6 +70,9 @@ FEATURE_SLOTS = [
     "count_click_in_ten_mins",
 ]
 
+# The same slots with features that use only the past.
+FORECAST_SLOTS = [*FEATURE_SLOTS[:6], "prior_rate", "click_time_delta", "count_click_last_ten_mins"]
+
 LABEL = "is_attributed"
 
 # Feature table columns, in output order.
