@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickscope.llm.text import spaced_words
+from clickscope.llm.text import spaced_words, stretches_of_words
 from clickscope.session import materialize
 
 
@@ -138,6 +138,14 @@ def mix_sources(
     text has no words, and an empty table gives empty results. Rows that repeat an id are
     taken each on its own. The same rows give the same mix, however they are partitioned. The list of sources must fit the driver.
     """
+    documents, slots, pieces = _mix(
+        docs, F.monotonically_increasing_id(), id_col, text_col, source_col, weights, most, block_words, shard_slots, seed)
+    return documents, slots, pieces.drop("row")
+
+
+def _mix(docs: DataFrame, row: Column, id_col: str, text_col: str, source_col: str, weights: tuple[float, ...],
+         most: float, block_words: int, shard_slots: int, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """As ``mix_sources``; ``pieces`` also name the ``row``, which tells apart rows that repeat an id."""
     spark = docs.sparkSession
 
     @F.pandas_udf("long")
@@ -146,7 +154,7 @@ def mix_sources(
 
     sized = materialize(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-        n_words(F.col(text_col).cast("binary")).alias("size"), F.monotonically_increasing_id().alias("row")), "sizes")
+        n_words(F.col(text_col).cast("binary")).alias("size"), row.alias("row")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("n"), F.count(F.lit(1)).alias("rows")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["n"] for r in totals]
@@ -182,4 +190,48 @@ def mix_sources(
     taken = pieces.join(uses.hint("merge"), ["source_no", "block"]).groupBy("row").agg(F.sum(used).alias("taken"))
     documents = numbered.join(taken.hint("merge"), "row", "left").select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
-    return documents, slots, pieces.drop("row")
+    return documents, slots, pieces
+
+
+def mix_texts(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: tuple[float, ...] = (1, 2, 3),
+    most: float = 3.0,
+    block_words: int = 64,
+    shard_slots: int = 8_192,
+    seed: int = 17,
+) -> DataFrame:
+    """The mix itself: one row for each stretch of a document in a slot.
+
+    Rows have the document's columns, with the stretch as its text, and ``shard, slot, offset,
+    words``: where the stretch stands and how many words it has. In this order the texts are the
+    mix. These four replace columns of those names. A document comes up as often as the mix
+    takes it; see ``mix_sources`` for how much that is and for unusual input.
+    """
+    place = ["shard", "slot", "offset", "words"]
+    others = [c for c in docs.columns if c != text_col and c.lower() not in place]
+    numbered = materialize(docs.select(
+        F.struct(*others).alias("doc"), F.col(text_col).cast("binary").alias("text"),
+        F.monotonically_increasing_id().alias("number")), "mix-documents")
+    _, slots, pieces = _mix(
+        numbered, F.col("number"), f"doc.`{id_col}`", "text", f"doc.`{source_col}`", weights, most, block_words, shard_slots, seed)
+    # Both tables grow with the corpus, so neither may be broadcast.
+    cuts = (
+        pieces.join(slots.withColumnRenamed("words", "upto").hint("merge"), ["source_no", "block"])
+        .withColumn("words", F.least("words", F.col("upto") - F.col("offset"))).where("words > 0")
+        .groupBy("row").agg(F.collect_list(F.struct(*place, "first")).alias("cuts"))
+    )
+
+    @F.pandas_udf("array<string>")
+    def stretches(texts: pd.Series, first: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([stretches_of_words(*row) for row in zip(texts, first, words)])
+
+    cut = numbered.join(cuts.hint("merge"), F.col("number") == F.col("row")).select(
+        "doc", "cuts", stretches("text", "cuts.first", "cuts.words").alias("texts"))
+    cut = cut.select("doc", F.explode(F.arrays_zip("cuts", "texts")).alias("cut"))
+    return cut.select(
+        *[F.col("cut.texts").alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in docs.columns if c == text_col or c in others],
+        *[F.col(f"cut.cuts.{name}").alias(name) for name in place])

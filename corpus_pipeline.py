@@ -41,14 +41,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the mix takes, with how many of their words it takes.
-
-    ``size``, ``source_size``, ``target`` and ``taken`` replace columns of those names.
-    """
-    mixed, _, _ = mixing.mix_sources(docs)
-    figures = ("size", "source_size", "target", "taken")
-    taken = mixed.where("taken > 0").select(F.col("doc_id").alias("mixed_id"), *figures).dropDuplicates(["mixed_id"])
-    return docs.drop(*figures).join(taken, F.col("doc_id") == F.col("mixed_id")).drop("mixed_id")
+    """The training mix: stretches of documents in their slots, each as often as the mix takes it."""
+    return mixing.mix_texts(docs)
 
 
 STAGES = [

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from clickscope.llm.mixing import mix_sources, source_targets
+from clickscope.llm.mixing import mix_sources, mix_texts, source_targets
 from tests.llm.documents import documents, prose
 
 
@@ -51,6 +51,26 @@ def test_mix(spark, rows):
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, got))
 
 
+def test_texts_of_the_mix(spark, rows):
+    docs = documents(spark, rows)
+    taken = Counter()
+    for r in mix_sources(docs, shard_slots=100)[0].collect():
+        taken[r["doc_id"]] += r["taken"]
+    mixed = mix_texts(docs, shard_slots=100)
+    assert mixed.columns == [*docs.columns, "shard", "slot", "offset", "words"]
+    texts, given, filled = {r[0]: r[1] for r in rows}, Counter(), defaultdict(list)
+    for r in mixed.collect():
+        assert r["text"] in texts[r["doc_id"]] and len(r["text"].split()) == r["words"]
+        given[r["doc_id"]] += r["words"]
+        filled[r["shard"], r["slot"]].append((r["offset"], r["words"], r["source"]))
+    assert given == +taken
+    # the stretches of a slot follow each other without gaps and are of one source
+    for stretches in filled.values():
+        stretches.sort(key=lambda s: s[0])
+        assert [s[0] for s in stretches] == [sum(s[1] for s in stretches[:i]) for i in range(len(stretches))]
+        assert len({s[2] for s in stretches}) == 1
+
+
 @pytest.mark.parametrize("size", [10, 100, 128])
 def test_small_sources_reach_their_targets(spark, size):
     rows = [(i, "one two three four five " * (size // 5) + "six " * (size % 5), source) for i, source in enumerate("abc")]
@@ -63,4 +83,4 @@ def test_small_sources_reach_their_targets(spark, size):
 
 
 def test_empty_table(spark):
-    assert all(df.count() == 0 for df in mix_sources(documents(spark, [])))
+    assert all(df.count() == 0 for df in (*mix_sources(documents(spark, [])), mix_texts(documents(spark, []))))

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.documents import documents, prose
 from tests.llm.test_languages import SOUNDS, text
@@ -24,7 +26,10 @@ def test_stages(spark, scratch):
         docs = kept
     assert gone[0] == {53, 54} and gone[1] == {50} and gone[2] <= {51} and gone[3] == {52}
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, scratch)
-    assert mixed.where("taken > 0 AND taken <= 3 * size").count() == mixed.count() > 0
+    assert mixed.columns == [*docs.columns, "shard", "slot", "offset", "words"] and ids(mixed) <= ids(docs)
+    words = lambda df: {r[0]: r[1] for r in df.selectExpr("source", "size(split(trim(text), ' +')) AS n").groupBy("source").sum("n").collect()}
+    before, after = words(docs), words(mixed)
+    assert after == pytest.approx({"a": sum(before.values()) / 3, "b": sum(before.values()) * 2 / 3}, abs=1)
 
 
 def test_mixed_and_unlabelled_documents_stay(spark, scratch):
