@@ -120,6 +120,6 @@ def raw_click_rows_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_rows_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows as JSON objects, also written as a folder of JSON lines."""
-    rows = json_rows(click_feature_frame(spark, tables_dir))
+    rows = json_rows(materialize(click_feature_frame(spark, tables_dir), "features"))
     write_json_lines(rows, new_work_dir(spark, "feature_rows_json"))
     return rows

@@ -143,3 +143,26 @@ def test_histories_cut_within_bursts_match_plain_windows(spark):
         return tuple((v is None, v if v is not None else 0) for v in row)
 
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_busy_histories_cut_into_blocks_match_whole_ones(spark):
+    # Made-up log: source 1 is busy, the others and the clicks without a source are not.
+    clicks = spark.range(0, 2000).select(
+        F.col("id").alias("click_id"),
+        F.when(F.col("id") % 10 < 6, F.lit(1)).when(F.col("id") % 10 < 9, F.col("id") % 13 + 2).cast("long").alias("ip"),
+        (F.col("id") % 3).cast("long").alias("app"),
+        F.when(F.col("id") % 97 > 0, F.col("id") * 7919 % 900).cast("long").alias("utc_click_time"),
+        F.when(F.col("id") % 89 > 0, (F.col("id") % 5 == 0).cast("int")).alias("is_attributed"),
+    )
+    for span in ({}, {"lower": -60, "upper": 0}, {"lower": -5, "upper": 90}):
+        whole = add_window_stats(clicks, **span)
+        for busy in (400, 0):
+            cut = add_window_stats(clicks, busy=busy, slice_seconds=20, block_seconds=50, **span)
+            assert cut.columns == whole.columns
+            assert cut.exceptAll(whole).isEmpty() and whole.exceptAll(cut).isEmpty()
+
+
+def test_rows_are_shuffled_once_for_all_window_statistics(spark, odd_dir):
+    plan = click_feature_frame(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    # The exchange of whole rows lies above the union; those below it are of busy sources' summaries.
+    assert plan.split("Union")[0].count("Exchange") == 1
