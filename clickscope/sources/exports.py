@@ -69,5 +69,9 @@ def json_rows(df: DataFrame, key: str | None = "click_id") -> DataFrame:
 
 
 def write_json_lines(rows: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Write the ``json`` column as a folder of JSON-lines text files."""
-    rows.select("json").write.mode(_mode(overwrite)).text(path)
+    """Write the ``json`` column as a folder of JSON-lines files, compressed with gzip.
+
+    As plain text, rows take about ten times the space. Spark and most other tools read the
+    compressed files as they are.
+    """
+    rows.select("json").write.mode(_mode(overwrite)).option("compression", "gzip").text(path)

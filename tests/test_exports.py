@@ -2,6 +2,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickscope.operators.features import click_feature_table
 from clickscope.schema import CLICK_LOG_SCHEMA, FEATURE_SCHEMA
@@ -54,6 +55,17 @@ def test_json_rows_leave_out_nulls_and_use_utc(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, edge_clicks(spark).collect()))
 
 
+def test_json_lines_take_little_space(spark, scratch):
+    clicks = spark.range(20_000).select(
+        F.col("id").alias("click_id"), (F.col("id") % 50).alias("ip"), F.lit("2024-01-01 00:00:00").cast("timestamp").alias("click_time"))
+    path = os.path.join(scratch, "json")
+    rows = json_rows(clicks)
+    write_json_lines(rows, path)
+    assert sorted(r.value for r in spark.read.text(path).collect()) == sorted(r.json for r in rows.collect())
+    text = rows.agg(F.sum(F.length("json"))).first()[0]
+    assert sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path)) < text / 4
+
+
 def test_feature_json_numbers_read_back(spark):
     feats = click_feature_table(edge_clicks(spark))
     rows = {r.click_id: json.loads(r.json) for r in json_rows(feats).collect()}
