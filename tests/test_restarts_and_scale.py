@@ -88,3 +88,12 @@ def test_plain_click_csv_to_model(spark, scratch, capsys):
     counts = dict(part.split("=") for part in capsys.readouterr().out.split() if "=" in part)
     usable = spark.read.option("header", True).csv(f"{scratch}/features").where("avg_valid_click_count IS NOT NULL").count()
     assert int(counts["train_rows"]) + int(counts["test_rows"]) == usable > 0
+
+
+def test_a_batch_writes_only_what_it_changes(spark, scratch):
+    clicks = edge_clicks(spark).limit(1).crossJoin(spark.range(300)).withColumn("click_id", F.col("id") + 1).withColumn("ip", F.col("id") % 3)
+    table = IncrementalFeatures(spark, scratch, buckets=1)
+    table.apply_batch(clicks.where("click_id < 300"), 0)
+    table.apply_batch(clicks.where("click_id = 300").withColumn("ip", F.lit(7).cast("long")), 1)
+    assert spark.read.parquet(f"{scratch}/clicks/data").count() == 300
+    assert spark.read.parquet(f"{scratch}/features/data").count() == 300
