@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.schema import FEATURE_SLOTS, LABEL
+from clickscope.session import small_file_splits
 
 # Seed of the tree learner used for the default model (fixed for repeatable fits).
 TREE_SEED = 926680331
@@ -134,7 +135,9 @@ def fit_click_model(
     """Fit packing, indexing (over ``kept``) and the tree (over ``train``)."""
     indexer = fit_indexer(kept, settings.max_categories, slots)
     pipeline = Pipeline(stages=[assembler(slots), indexer, tree_estimator(settings, label)])
-    return pipeline.fit(train)
+    # The learner keeps its rows in memory, and each task goes through one piece of them.
+    with small_file_splits(train.sparkSession):
+        return pipeline.fit(train)
 
 
 def tree_of(model: PipelineModel) -> DecisionTreeRegressionModel:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickscope.operators import model as M
 from clickscope.plans.model import confusion, train_model
 from clickscope.plans.features import click_feature_frame
+from clickscope.session import setting
 
 X_LABELS = [0, 0, 0, 0, 1, 1, 0, 1]
 
@@ -128,3 +129,24 @@ def test_packing_rejects_a_null_feature(spark):
     with pytest.raises(Exception):
         M.assembler(["x", "y"]).transform(rows).collect()
     assert M.rows_with_features(rows, ["x", "y"]).count() == 0
+
+
+def test_the_learner_reads_small_pieces(spark, scratch, monkeypatch):
+    # made up: random labels in three files of about 20 MB, which a task would otherwise read as one piece
+    spark.range(0, 7_500_000, 1, 3).select(F.rand(1).alias(M.LABEL), F.lit(1).alias("app")).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    pieces = []
+
+    class Pipeline:
+        def __init__(self, stages):
+            pass
+
+        def fit(self, train):
+            pieces.append(train.select("*").rdd.getNumPartitions())
+
+    monkeypatch.setattr(M, "fit_indexer", lambda *args: None)
+    monkeypatch.setattr(M, "Pipeline", Pipeline)
+    with setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        M.fit_click_model(rows, rows)
+        assert rows.select("*").rdd.getNumPartitions() == 1
+    assert pieces[0] > 1
