@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from clickscope.llm.known_bits import known_bits, may_be_known
 from clickscope.llm.repeats import joined, kinds_of_surroundings
 from clickscope.llm.text import WordHashes, alphanumeric_words
+from clickscope.operators.components import connected_components
 from clickscope.session import materialize
 
 _SHINGLE = 5
@@ -360,8 +361,8 @@ def near_duplicate_passages(
     five-word shingles have at least that ``similarity``. ``word`` and ``other_word`` are
     places in the first such passage, ``n_places`` counts places and ``n_hashes`` the hash
     functions that met. All passages that meet are compared, unless links join them already,
-    so a group of holders hangs together without a link between every two of them. A document
-    is not linked to itself. Similar passages share no least shingle under any of the
+    so a group of holders hangs together without a link between every two of them; whole groups
+    come from ``passage_classes``. A document is not linked to itself. Similar passages share no least shingle under any of the
     functions with probability (1 - similarity) to the power of ``functions``. Null, empty and
     short texts have no passages. ``crowd`` is the number of different surroundings from which
     a shared shingle's places are dealt out anew; it steers the cost only.
@@ -406,3 +407,19 @@ def near_duplicate_passages(
         F.min(F.struct("word", "other_word")).alias("place"), F.countDistinct("word").alias("n_places"),
         F.countDistinct("function").alias("n_hashes"), F.max("similarity").alias("similarity"),
     ).select("doc_id", "other_id", "place.*", "n_places", "n_hashes", "similarity")
+
+
+def passage_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """One row per document: ``doc_id, class_id, class_size``.
+
+    Documents that share a passage, or nearly so, are in one class, directly or through others.
+    ``class_id`` is the class's least id; a document that shares nothing is a class of its own.
+    ``settings`` are those of ``near_duplicate_passages``. Its links leave out only pairs that
+    other links join, so no such pair is parted here.
+    """
+    links = near_duplicate_passages(docs, id_col, text_col, **settings)
+    classes = connected_components(links.select(F.col("doc_id").alias("a"), F.col("other_id").alias("b")))
+    sizes = classes.groupBy("component").agg(F.count(F.lit(1)).alias("class_size"))
+    return docs.select(F.col(id_col).alias("doc_id")).join(
+        classes.join(sizes, "component"), F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"))

@@ -64,8 +64,8 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of documents that share a passage of fifty words or nearly so."""
-    return passages.near_duplicate_passages(_table(spark, tables_dir, "documents"), least_words=50, similarity=0.8)
+    """Classes of documents that share passages of fifty words or nearly so."""
+    return passages.passage_classes(_table(spark, tables_dir, "documents"), least_words=50, similarity=0.8)
 
 
 def collocations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:

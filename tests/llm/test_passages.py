@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from clickscope.llm.passages import compact_windows, near_duplicate_passages, rarest
+from clickscope.llm.passages import compact_windows, near_duplicate_passages, passage_classes, rarest
+from clickscope.llm.queries import shared_passages
 from tests.llm.documents import documents, prose
 
 
@@ -79,3 +80,26 @@ def test_rarest_of_each_run():
             if run.all():
                 marks[i:i + 10] |= np.isin(run, np.unique(run)[:3])
     assert (rarest(ranks, 10, 3) == expected).all()
+
+
+def test_every_two_holders_of_a_passage_are_in_one_class(spark, tmp_path):
+    rng = random.Random(11)
+    passages = [prose(rng, 70).split() for _ in range(2)]
+    rows, expected = [(100, None), (101, "")], {100: (100, 1), 101: (101, 1)}
+    for i in range(36):
+        own = list(passages[i % 3]) if i % 3 < 2 else prose(rng, 70).split()
+        own[i] = f"changed{i}"
+        rows.append((i, " ".join([prose(rng, 60), *own, prose(rng, 60)])))
+        expected[i] = (i % 3, 12) if i % 3 < 2 else (i, 1)
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = shared_passages(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows)
+    assert {r["doc_id"]: (r["class_id"], r["class_size"]) for r in found} == expected
+
+
+def test_classes_reach_through_documents_that_hold_two_passages(spark):
+    rng = random.Random(12)
+    one, two = prose(rng, 60), prose(rng, 60)
+    rows = [(5, one), (6, f"{one} {prose(rng, 40)} {two}"), (7, two), (8, prose(rng, 60))]
+    found = {r["doc_id"]: r["class_id"] for r in passage_classes(documents(spark, rows)).collect()}
+    assert found == {5: 5, 6: 5, 7: 5, 8: 8}
